@@ -11,9 +11,26 @@ from dataclasses import dataclass, field
 from pyspark.sql import types as T
 
 
-def ddl_schema(ddl: str) -> T.StructType:
-    """Parse ``"a int, b string"`` into a StructType."""
-    return T._parse_datatype_string(ddl)
+_SIMPLE_TYPES = {"string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(),
+                 "smallint": T.ShortType(), "double": T.DoubleType(), "float": T.FloatType(),
+                 "timestamp": T.TimestampType(), "boolean": T.BooleanType()}
+
+
+def column_type(name: str) -> T.DataType:
+    """The Spark type of a column type name such as ``int`` or ``decimal(18,0)``."""
+    if name.startswith("decimal(") and name.endswith(")"):
+        precision, scale = name[len("decimal("):-1].split(",")
+        return T.DecimalType(int(precision), int(scale))
+    return _SIMPLE_TYPES[name]
+
+
+def ddl_schema(columns: str) -> T.StructType:
+    """``"a int, b string"`` (column name and type, comma separated) as a StructType."""
+    fields = []
+    for item in columns.split(", "):
+        name, type_name = item.strip().split(" ")
+        fields.append(T.StructField(name.strip("`"), column_type(type_name)))
+    return T.StructType(fields)
 
 
 # Raw listening log, one row per JSON line, fields in the order the player writes them.
