@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions import keys as kf
@@ -31,8 +31,8 @@ from cadenza.plans import serving
 from cadenza.plans import staging
 from cadenza.session import configure, unique_name, work_folder
 from cadenza.sinks import files as fsink
-from cadenza.sinks.tables import (create_namespace, load_append, load_replace, reset_tables,
-                                  write_clustered)
+from cadenza.sinks.tables import (create_namespace, load_append, load_replace,
+                                  namespace_location, reset_tables, write_clustered)
 from cadenza.sources import files as fsrc
 from cadenza.specs import (LOG_SCHEMA, ROWWISE_STAR, STAGED_STAR, STAGING_EVENTS,
                            STAGING_SONGS, WAREHOUSE_LAYOUT, WAREHOUSE_STAGING_EVENTS,
@@ -48,6 +48,18 @@ def new_namespace(spark: SparkSession, label: str) -> str:
     return name
 
 
+def namespace_folder(spark: SparkSession, namespace: str, name: str) -> str:
+    """A new folder for intermediate data inside the namespace's own folder."""
+    return f"{namespace_location(spark, namespace).rstrip('/')}/_{name}"
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once as Parquet under ``path`` and read it back, cutting its lineage: later
+    steps scan the columnar copy, and a lost executor does not send them back to the raw files."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def read_log_files(spark: SparkSession, log_root: str) -> DataFrame:
     """Every JSON log file under ``log_root`` with the log schema and its relative path."""
     configure(spark)
@@ -69,11 +81,15 @@ def build_star_rowwise(spark: SparkSession, song_root: str, log_root: str,
     """
     reset_tables(spark, namespace, ROWWISE_STAR, drop=True)
     t = {n: f"{namespace}.{n}" for n in STAR_TABLES}
-    records = _with_record_numbers(spark, song_root)
+    # Each raw input is parsed once and kept as Parquet beside the tables; the dimensions and
+    # the fact then read that copy instead of parsing the JSON again.
+    records = _with_record_numbers(spark, song_root,
+                                   namespace_folder(spark, namespace, "raw_songs"))
     load_replace(spark, dims.build_songs_first_seen(records), t["songs"], ROWWISE_STAR["songs"])
     load_replace(spark, dims.build_artists_first_seen(records), t["artists"],
                  ROWWISE_STAR["artists"])
-    events = read_log_files(spark, log_root)
+    events = materialize(read_log_files(spark, log_root),
+                         namespace_folder(spark, namespace, "raw_events"))
     load_replace(spark, dims.build_users_upserted(events, arrivals), t["users"],
                  ROWWISE_STAR["users"])
     load_replace(spark, dims.build_time_unique(events), t["time"], ROWWISE_STAR["time"])
@@ -82,18 +98,22 @@ def build_star_rowwise(spark: SparkSession, song_root: str, log_root: str,
     return spark.table(t["songplays"])
 
 
-def _with_record_numbers(spark: SparkSession, song_root: str) -> DataFrame:
-    """Song records with their position inside their file (0 for the first line)."""
+def _with_record_numbers(spark: SparkSession, song_root: str, path: str) -> DataFrame:
+    """Song records with their position inside their file (0 for the first line), parsed once
+    and kept as Parquet under ``path``.
+
+    The scan captures each line's read order (split offset, position in the task) before any
+    shuffle; positions are then numbered per file from the columnar copy.
+    """
     df = (spark.read.schema(fsrc.SONG_SCHEMA).option("recursiveFileLookup", "true")
           .option("pathGlobFilter", "*.json").json(song_root))
-    ordered = df.select(*fsrc.SONG_SCHEMA.fieldNames(),
-                        fsrc._relative_path(song_root).alias("file_path"),
-                        F.col("_metadata.file_block_start").alias("_split"),
-                        F.monotonically_increasing_id().alias("_line"))
-    first = ordered.groupBy("file_path").agg(F.min(F.struct("_split", "_line")).alias("_f"))
-    numbered = ordered.join(first, "file_path").withColumn(
-        "record_no", F.when(F.struct("_split", "_line") == F.col("_f"), 0).otherwise(1))
-    return numbered.drop("_split", "_line", "_f")
+    scanned = materialize(df.select(*fsrc.SONG_SCHEMA.fieldNames(),
+                                    fsrc._relative_path(song_root).alias("file_path"),
+                                    F.col("_metadata.file_block_start").alias("_split"),
+                                    F.monotonically_increasing_id().alias("_line")), path)
+    in_file = Window.partitionBy("file_path").orderBy("_split", "_line")
+    return (scanned.withColumn("record_no", F.row_number().over(in_file) - 1)
+            .drop("_split", "_line"))
 
 
 # ---------------------------------------------------------------- warehouse
