@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators.conform import conform
@@ -116,11 +116,16 @@ def stage_delimited(spark: SparkSession, path: str, spec: TableSpec, delimiter:
     if skip <= 1:
         texts = reader.option("header", "true" if skip == 1 else "false").csv(path)
     else:
+        # Lines of one split get consecutive positions, so a file's header lines are the first
+        # ``skip`` positions of its first split: one small aggregate per file, no per-file sort.
         raw = reader.option("header", "false").csv(path)
         ordered = raw.select("*", *_read_order(raw))
-        w = Window.partitionBy("_file").orderBy("_split", "_line")
-        texts = (ordered.withColumn("_n", F.row_number().over(w))
-                 .where(F.col("_n") > skip).select(*CSV_TEXT_SCHEMA.fieldNames()))
+        starts = (ordered.where(F.col("_split") == 0).groupBy("_file")
+                  .agg(F.min("_line").alias("_first")))
+        texts = (ordered.join(starts, "_file", "left")
+                 .where(F.col("_first").isNull() | (F.col("_split") > 0)
+                        | (F.col("_line") >= F.col("_first") + skip))
+                 .select(*CSV_TEXT_SCHEMA.fieldNames()))
     return conform(texts, spec, enforce=False, exponent_text=True)
 
 

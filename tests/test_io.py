@@ -144,3 +144,21 @@ def test_extract_reader_types(spark):
                                "user_id int")
     fsink.write_csv_quoted(df, path)
     assert [tuple(r) for r in read_extract_csv(spark, path).collect()] == [tuple(df.first())]
+
+
+def test_delimited_staging_skips_several_header_lines(spark):
+    root = scratch()
+    header = ",".join(["artist", "auth", "firstName", "gender", "itemInSession", "lastName",
+                       "length", "level", "location", "method", "page", "registration",
+                       "sessionId", "song", "status", "ts", "userId"])
+    body = ["A,Logged In,Ann,F,0,Lee,246.5,free,\"T, RG\",PUT,NextSong,1.76507E+12,5,S,200,"
+            "1764559092360,7", "B;x,Logged In,Bo,M,1,Li,,paid,X,GET,Home,,5,,200,1.76507E+12,"]
+    write_lines(f"{root}/a.csv", ["# export", header] + body, end="\r\n")
+    write_lines(f"{root}/b.csv", ["# export", header] + body[:1], end="\r\n")
+    from cadenza.specs import STAGING_CSV_EVENTS
+    rows = fsrc.stage_delimited(spark, root, STAGING_CSV_EVENTS, skip=2).collect()
+    assert sorted(r["artist"] for r in rows) == ["A", "A", "B;x"]
+    b = [r for r in rows if r["artist"] == "B;x"][0]
+    assert b["ts"] == 1765070000000 and b["userid"] is None and b["length"] is None
+    a = [r for r in rows if r["artist"] == "A"][0]
+    assert a["length"] == Decimal("247") and a["registration"] == Decimal("1765070000000")
