@@ -189,63 +189,78 @@ def build_weekday_numbers(events: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- over a folder of raw tables
 
 def songs_first_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """Row-wise songs: one row per song_id from the first record seen."""
     return build_songs_first_seen(tables.song_records(spark, folder))
 
 
 def artists_first_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """Row-wise artists: one row per artist_id from the first record seen."""
     return build_artists_first_seen(tables.song_records(spark, folder))
 
 
 def songs_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    """Lake songs: distinct song tuples as stored."""
     return build_songs_distinct(tables.song_records(spark, folder))
 
 
 def songs_distinct_staged(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged songs: distinct tuples after rounding durations to whole seconds."""
     return build_songs_distinct_staged(tables.song_records(spark, folder))
 
 
 def songs_distinct_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Warehouse songs: distinct tuples with a song_id, whole-second durations."""
     return build_songs_distinct_warehouse(tables.song_records(spark, folder))
 
 
 def artists_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    """Lake artists: distinct artist tuples as stored."""
     return build_artists_distinct(tables.song_records(spark, folder))
 
 
 def artists_distinct_staged(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged artists: coordinates rounded first, then distinct tuples."""
     return build_artists_distinct_staged(tables.song_records(spark, folder))
 
 
 def artists_distinct_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Warehouse artists: distinct tuples with a key, coordinates rounded after."""
     return build_artists_distinct_warehouse(tables.song_records(spark, folder))
 
 
 def users_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    """Lake and staged users: distinct listener tuples over plays."""
     return build_users_distinct(tables.play_log(spark, folder))
 
 
 def users_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Warehouse users: each listener's row from their most recent play."""
     return build_users_latest(tables.play_log(spark, folder), tables.log_arrivals(spark, folder))
 
 
 def users_upserted(spark: SparkSession, folder: str) -> DataFrame:
+    """Row-wise users: first name and gender, latest level, in arrival order."""
     return build_users_upserted(tables.play_log(spark, folder),
                                 tables.log_arrivals(spark, folder))
 
 
 def time_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Row-wise time: one row per distinct millisecond play time."""
     return build_time_unique(tables.play_log(spark, folder))
 
 
 def time_per_play(spark: SparkSession, folder: str) -> DataFrame:
+    """Lake time: one row per play on the 32-bit float time."""
     return build_time_per_play(tables.play_log(spark, folder))
 
 
 def calendar_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar parts of each distinct millisecond play time."""
     return build_calendar_parts(tables.play_log(spark, folder))
 
 
 def weekday_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """The three weekday numberings of each distinct millisecond play time."""
     return build_weekday_numbers(tables.play_log(spark, folder))
 
 

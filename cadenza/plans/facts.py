@@ -106,22 +106,26 @@ def plays_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def songplays_rowwise(spark: SparkSession, folder: str) -> DataFrame:
+    """Row-wise fact: one row per play, serial key in arrival order."""
     return build_songplays_rowwise(tables.play_log(spark, folder),
                                    tables.song_records(spark, folder),
                                    tables.log_arrivals(spark, folder))
 
 
 def songplays_staged(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged fact: every play once per whole-second match, MD5 key."""
     return build_songplays_staged(tables.play_log(spark, folder),
                                   tables.song_records(spark, folder))
 
 
 def songplays_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Warehouse fact: distinct matched plays keyed from 0."""
     return build_songplays_warehouse(tables.play_log(spark, folder),
                                      tables.song_records(spark, folder))
 
 
 def songplays_lake(spark: SparkSession, folder: str) -> DataFrame:
+    """Lake fact: title-then-name matches with float time, year and month."""
     events = tables.play_log(spark, folder)
     records = tables.song_records(spark, folder)
     return build_songplays_lake(events, dims.build_songs_distinct(records),
@@ -129,21 +133,25 @@ def songplays_lake(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def plays_first_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Every play with at most one exactly matching catalogue song."""
     return build_plays_first_match(tables.play_log(spark, folder),
                                    tables.song_records(spark, folder))
 
 
 def plays_inner_rounded_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays paired with raw catalogue records on whole seconds; misses dropped."""
     return match_rounded(plays(tables.play_log(spark, folder)),
                          tables.song_records(spark, folder), "inner")
 
 
 def plays_left_rounded_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays paired with raw catalogue records on whole seconds; misses kept once."""
     return match_rounded(plays(tables.play_log(spark, folder)),
                          tables.song_records(spark, folder), "left")
 
 
 def plays_title_then_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays joined to songs by title and to artists by name."""
     records = tables.song_records(spark, folder)
     return match_title_then_name(plays(tables.play_log(spark, folder)),
                                  dims.build_songs_distinct(records),
@@ -151,6 +159,7 @@ def plays_title_then_name(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def plays_time_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays with calendar year and month from the per-play time table."""
     return build_plays_time_join(tables.play_log(spark, folder))
 
 
@@ -191,21 +200,25 @@ def unique_row_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def epoch_millis_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct event time as a millisecond timestamp."""
     ts = tables.play_log(spark, folder).select("ts").distinct()
     return ts.select("ts", tf.epoch_millis("ts").alias("start_time"))
 
 
 def epoch_seconds_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct event time truncated to whole seconds."""
     ts = tables.play_log(spark, folder).select("ts").distinct()
     return ts.select("ts", tf.epoch_seconds("ts").alias("start_time"))
 
 
 def float32_epoch_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct event time through the lake's 32-bit float conversion."""
     ts = tables.play_log(spark, folder).select("ts").distinct()
     return ts.select("ts", tf.epoch_float32_seconds("ts").alias("start_time"))
 
 
 def time_from_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged time: one calendar row per staged fact row."""
     return dims.build_time_from_fact(songplays_staged(spark, folder))
 
 

@@ -142,6 +142,7 @@ def artist_present_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """The eleven serving columns of CSV records that name an artist."""
     return _extract(spark, folder).select(*EXTRACT_COLUMNS)
 
 
