@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -49,8 +50,8 @@ def new_namespace(spark: SparkSession, label: str) -> str:
 
 
 def namespace_folder(spark: SparkSession, namespace: str, name: str) -> str:
-    """A new folder for intermediate data inside the namespace's own folder."""
-    return f"{namespace_location(spark, namespace).rstrip('/')}/_{name}"
+    """A new folder for one run's intermediate data inside the namespace's own folder."""
+    return f"{namespace_location(spark, namespace).rstrip('/')}/_{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:

@@ -30,6 +30,7 @@ def write_lines(path: str, lines: list[str], end: str = "\n") -> None:
 
 def test_song_files_any_depth_fixed_schema(spark):
     root = scratch()
+    # Made-up song records for the test.
     write_lines(f"{root}/song_data/A/B/C/TR1.json", [json.dumps(
         {"num_songs": 1, "artist_id": "AR1", "artist_location": "", "artist_name": "Zoë",
          "song_id": "SO1", "title": 'Say "hi", again', "duration": 218.93179, "year": 0},
@@ -48,6 +49,7 @@ def test_song_files_any_depth_fixed_schema(spark):
 
 def test_stage_json_auto_matches_keys_in_any_case_and_fails_on_bad_values(spark):
     root = scratch()
+    # Made-up log lines for the test, one with a user id that cannot load.
     write_lines(f"{root}/log_data/2025/12/2025-12-31-events-000-00.json", [
         json.dumps({"Artist": "A", "USERID": "", "length": 246.5, "ts": 1767225600000,
                     "extra": 1, "page": "NextSong", "sessionId": 3, "itemInSession": 0,

@@ -10,6 +10,7 @@ from cadenza.streaming.incremental import loaded_fact, run_incremental_load
 
 
 def log_line(session, item, ts, song="Hit", length=200.2):
+    # A made-up listening event for the test.
     return json.dumps({"artist": "Band", "auth": "Logged In", "firstName": "Ann", "gender": "F",
                        "itemInSession": item, "lastName": "Lee", "length": length,
                        "level": "free", "location": "Town, RG", "method": "PUT",
