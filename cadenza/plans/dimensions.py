@@ -41,20 +41,23 @@ def _user_columns():
 
 # ---------------------------------------------------------------- songs and artists
 
-def build_songs_first_seen(records: DataFrame) -> DataFrame:
+def build_songs_first_seen(records: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
     """Row-wise songs: each file's first record, then one row per song_id from the first
-    such record in file_path order; records without a song_id are dropped."""
-    firsts = key_present(first_record_per_file(records), "song_id")
+    such record in file_path order; records without a song_id are dropped. ``firsts`` may
+    pass the first records per file when they are already computed."""
+    firsts = key_present(first_record_per_file(records) if firsts is None else firsts,
+                         "song_id")
     one = first_per_key(firsts, ["song_id"], F.col("file_path"),
                         columns=["song_id", "title", "artist_id", "year", "duration"])
     return one.select("song_id", "title", "artist_id", "year",
                       F.col("duration").cast("decimal(18,5)").alias("duration"))
 
 
-def build_artists_first_seen(records: DataFrame) -> DataFrame:
+def build_artists_first_seen(records: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
     """Row-wise artists: one row per artist_id from its first file's first record.
     Empty locations stay empty strings and missing coordinates stay NULL."""
-    firsts = key_present(first_record_per_file(records), "artist_id")
+    firsts = key_present(first_record_per_file(records) if firsts is None else firsts,
+                         "artist_id")
     one = first_per_key(firsts, ["artist_id"], F.col("file_path"),
                         columns=[src for src, _ in ARTIST_RENAMES])
     return one.select(*_artist_columns())

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cadenza.functions import time as tf
 from cadenza.functions import keys as kf
+from cadenza.operators.dedup import first_record_per_file
 from cadenza.operators.filters import plays
 from cadenza.operators.matching import (catalogue, join_time_fanout, match_first,
                                         match_rounded, match_title_then_name, song_lookup)
@@ -34,8 +35,11 @@ def _fact_values(start_time):
 
 
 def first_seen_catalogue(records: DataFrame) -> DataFrame:
-    """Row-wise catalogue: first-seen songs joined to first-seen artists."""
-    return catalogue(dims.build_songs_first_seen(records), dims.build_artists_first_seen(records))
+    """Row-wise catalogue: first-seen songs joined to first-seen artists. Each file's first
+    record is computed once for both."""
+    firsts = first_record_per_file(records)
+    return catalogue(dims.build_songs_first_seen(records, firsts),
+                     dims.build_artists_first_seen(records, firsts))
 
 
 def build_plays_first_match(events: DataFrame, records: DataFrame) -> DataFrame:
