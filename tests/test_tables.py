@@ -19,7 +19,7 @@ def test_reset_drops_and_recreates(spark):
     reset_tables(spark, namespace, ROWWISE_STAR, drop=False)
     assert spark.table(f"{namespace}.users").count() == 1
     reset_tables(spark, namespace, ROWWISE_STAR, drop=True)
-    names = sorted(t.name for t in spark.catalog.listTables(namespace))
+    names = sorted(t.name for t in spark.catalog.listTables(namespace) if not t.isTemporary)
     assert names == ["artists", "songplays", "songs", "time", "users"]
     assert spark.table(f"{namespace}.users").count() == 0
 
