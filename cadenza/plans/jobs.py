@@ -66,7 +66,7 @@ def read_log_files(spark: SparkSession, log_root: str) -> DataFrame:
     configure(spark)
     df = (spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true")
           .option("pathGlobFilter", "*.json").json(log_root))
-    return df.select(fsrc._relative_path(log_root).alias("log_file"), *LOG_SCHEMA.fieldNames())
+    return df.select(fsrc.relative_path(log_root).alias("log_file"), *LOG_SCHEMA.fieldNames())
 
 
 # ---------------------------------------------------------------- row-wise
@@ -109,7 +109,7 @@ def _with_record_numbers(spark: SparkSession, song_root: str, path: str) -> Data
     df = (spark.read.schema(fsrc.SONG_SCHEMA).option("recursiveFileLookup", "true")
           .option("pathGlobFilter", "*.json").json(song_root))
     scanned = materialize(df.select(*fsrc.SONG_SCHEMA.fieldNames(),
-                                    fsrc._relative_path(song_root).alias("file_path"),
+                                    fsrc.relative_path(song_root).alias("file_path"),
                                     F.col("_metadata.file_block_start").alias("_split"),
                                     F.monotonically_increasing_id().alias("_line")), path)
     in_file = Window.partitionBy("file_path").orderBy("_split", "_line")

@@ -19,7 +19,6 @@ from cadenza.session import work_folder
 from cadenza.sinks import files as fsink
 from cadenza.sinks.tables import load_append, load_replace, reset_tables, write_clustered
 from cadenza.sources import files as fsrc
-from cadenza.sources import tables
 from cadenza.specs import STAGED_STAR, WAREHOUSE_LAYOUT
 
 SONGS_LAYOUT = "song_id string, title string, duration double, year int, artist_id string"

@@ -26,19 +26,17 @@ from cadenza.specs import CSV_TEXT_SCHEMA, SONG_SCHEMA, TableSpec
 READ_ORDER = ["_file", "_split", "_line"]
 
 
-def _read_order(df: DataFrame) -> list[Column]:
+def read_order() -> list[Column]:
     return [F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.file_block_start").alias("_split"),
             F.monotonically_increasing_id().alias("_line")]
 
 
-def _relative_path(root: str) -> Column:
-    """The scanned file's path relative to ``root``."""
+def relative_path(root: str) -> Column:
+    """The scanned file's path relative to ``root`` (NULL for a file outside it)."""
     prefix = root.split("://", 1)[-1].removeprefix("file:").rstrip("/") + "/"
-    path = F.col("_metadata.file_path")
-    at = F.instr(path, prefix)
-    return F.when(at > 0, F.expr(f"substring(_metadata.file_path, "
-                                 f"instr(_metadata.file_path, '{prefix}') + {len(prefix)})"))
+    at = F.instr(F.col("_metadata.file_path"), F.lit(prefix))
+    return F.when(at > 0, F.substring(F.col("_metadata.file_path"), at + len(prefix), 1 << 30))
 
 
 def read_song_files(spark: SparkSession, root: str) -> DataFrame:
@@ -47,7 +45,7 @@ def read_song_files(spark: SparkSession, root: str) -> DataFrame:
     configure(spark)
     df = (spark.read.schema(SONG_SCHEMA).option("recursiveFileLookup", "true")
           .option("pathGlobFilter", "*.json").json(root))
-    return df.select(*SONG_SCHEMA.fieldNames(), _relative_path(root).alias("file_path"))
+    return df.select(*SONG_SCHEMA.fieldNames(), relative_path(root).alias("file_path"))
 
 
 def read_json_inferred(spark: SparkSession, pattern: str) -> DataFrame:
@@ -102,7 +100,7 @@ def read_event_csv(spark: SparkSession, path: str, with_order: bool = False) ->
           .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").csv(path))
     fields = CSV_TEXT_SCHEMA.fieldNames()
     if with_order:
-        return df.select(*fields, *_read_order(df))
+        return df.select(*fields, *read_order())
     return df.select(*fields)
 
 
@@ -119,7 +117,7 @@ def stage_delimited(spark: SparkSession, path: str, spec: TableSpec, delimiter:
         # Lines of one split get consecutive positions, so a file's header lines are the first
         # ``skip`` positions of its first split: one small aggregate per file, no per-file sort.
         raw = reader.option("header", "false").csv(path)
-        ordered = raw.select("*", *_read_order(raw))
+        ordered = raw.select("*", *read_order())
         starts = (ordered.where(F.col("_split") == 0).groupBy("_file")
                   .agg(F.min("_line").alias("_first")))
         texts = (ordered.join(starts, "_file", "left")
