@@ -55,6 +55,15 @@ def read_json_inferred(spark: SparkSession, pattern: str) -> DataFrame:
     return spark.read.json(pattern)
 
 
+def with_expected_columns(df: DataFrame, schema) -> DataFrame:
+    """Add, as NULL of the expected type, any column of ``schema`` that an inferred read did
+    not find (a key no record carries); columns that were found keep their inferred type."""
+    present = set(df.columns)
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields
+               if f.name not in present]
+    return df.select("*", *missing) if missing else df
+
+
 def json_text_fields(spark: SparkSession, path: str | Sequence[str],
                      recursive: bool = False) -> DataFrame:
     """Each JSON line as a map from lower-cased key to the value's text."""
