@@ -1,10 +1,10 @@
 """Command line: run one whole load job.
 
-    spark-submit -m cadenza star --profile staged --songs s3://in/songs --logs s3://in/logs \\
+    python -m cadenza star --profile staged --songs s3://in/songs --logs s3://in/logs \\
         --rules s3://cfg/quality_checks.parquet --namespace star
-    spark-submit -m cadenza star --profile lake --songs ... --logs ... --output s3://lake
-    spark-submit -m cadenza serving --csv s3://in/event_data --output s3://serving
-    spark-submit -m cadenza incremental --inbox s3://inbox --catalogue s3://raw/song_records \\
+    python -m cadenza star --profile lake --songs ... --logs ... --output s3://lake
+    python -m cadenza serving --csv s3://in/event_data --output s3://serving
+    python -m cadenza incremental --inbox s3://inbox --catalogue s3://raw/song_records \\
         --output s3://facts/songplays --checkpoint s3://chk/songplays
 """
 
