@@ -16,7 +16,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.functions import keys as kf
@@ -101,20 +101,15 @@ def build_star_rowwise(spark: SparkSession, song_root: str, log_root: str,
 
 def _with_record_numbers(spark: SparkSession, song_root: str, path: str) -> DataFrame:
     """Song records with their position inside their file (0 for the first line), parsed once
-    and kept as Parquet under ``path``.
-
-    The scan captures each line's read order (split offset, position in the task) before any
-    shuffle; positions are then numbered per file from the columnar copy.
-    """
+    and kept as Parquet under ``path``."""
     df = (spark.read.schema(fsrc.SONG_SCHEMA).option("recursiveFileLookup", "true")
           .option("pathGlobFilter", "*.json").json(song_root))
     scanned = materialize(df.select(*fsrc.SONG_SCHEMA.fieldNames(),
                                     fsrc.relative_path(song_root).alias("file_path"),
-                                    F.col("_metadata.file_block_start").alias("_split"),
-                                    F.monotonically_increasing_id().alias("_line")), path)
-    in_file = Window.partitionBy("file_path").orderBy("_split", "_line")
-    return (scanned.withColumn("record_no", F.row_number().over(in_file) - 1)
-            .drop("_split", "_line"))
+                                    *fsrc.read_order()), path)
+    numbered = fsrc.line_positions(scanned, "record_no")
+    return numbered.select(*fsrc.SONG_SCHEMA.fieldNames(), "file_path",
+                           F.col("record_no").cast("int").alias("record_no"))
 
 
 # ---------------------------------------------------------------- warehouse
@@ -266,10 +261,11 @@ def build_serving_tables(spark: SparkSession, csv_root: str, output_root: str,
     """Merge every CSV export under ``csv_root``, write the quoted 11-column extract, build
     the three serving tables (a repeated key overwrites) and answer one lookup per table,
     for the key of the first record. Returns the extract read back and the three answers."""
-    records = fsrc.read_event_csv(spark, csv_root, with_order=True)
+    scanned = materialize(fsrc.read_event_csv(spark, csv_root, with_order=True),
+                          f"{output_root.rstrip('/')}/_records")
+    records = fsrc.line_positions(scanned, "line_no")
     extract = serving.build_event_extract(
-        has_artist(records).withColumnRenamed("_file", "file_name")
-        .withColumn("line_no", F.struct("_split", "_line")), keep_order=True)
+        has_artist(records).withColumnRenamed("_file", "file_name"), keep_order=True)
     extract_path = f"{output_root.rstrip('/')}/event_extract"
     fsink.write_csv_quoted(extract.select(*serving.EXTRACT_COLUMNS), extract_path)
     readback = read_extract_csv(spark, extract_path)

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.operators.conform import conform
@@ -32,6 +32,24 @@ def read_order() -> list[Column]:
             F.monotonically_increasing_id().alias("_line")]
 
 
+def line_positions(scanned: DataFrame, name: str = "position") -> DataFrame:
+    """Number the rows of each file 0, 1, 2, ... in file order, from the read order columns.
+
+    Rows of one split are consecutive in their task, so a row's position is its offset inside
+    its split plus the row counts of the file's earlier splits. Only a table with one row per
+    split is ordered per file; no file is gathered into one task however large it is.
+    """
+    splits = scanned.groupBy("_file", "_split").agg(F.min("_line").alias("_start"),
+                                                    F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy("_file").orderBy("_split").rowsBetween(
+        Window.unboundedPreceding, -1)
+    splits = splits.select("_file", "_split", "_start",
+                           F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    return (scanned.join(splits, ["_file", "_split"])
+            .withColumn(name, F.col("_before") + F.col("_line") - F.col("_start"))
+            .drop("_start", "_before"))
+
+
 def relative_path(root: str) -> Column:
     """The scanned file's path relative to ``root`` (NULL for a file outside it)."""
     prefix = root.split("://", 1)[-1].removeprefix("file:").rstrip("/") + "/"
@@ -123,16 +141,9 @@ def stage_delimited(spark: SparkSession, path: str, spec: TableSpec, delimiter:
     if skip <= 1:
         texts = reader.option("header", "true" if skip == 1 else "false").csv(path)
     else:
-        # Lines of one split get consecutive positions, so a file's header lines are the first
-        # ``skip`` positions of its first split: one small aggregate per file, no per-file sort.
         raw = reader.option("header", "false").csv(path)
-        ordered = raw.select("*", *read_order())
-        starts = (ordered.where(F.col("_split") == 0).groupBy("_file")
-                  .agg(F.min("_line").alias("_first")))
-        texts = (ordered.join(starts, "_file", "left")
-                 .where(F.col("_first").isNull() | (F.col("_split") > 0)
-                        | (F.col("_line") >= F.col("_first") + skip))
-                 .select(*CSV_TEXT_SCHEMA.fieldNames()))
+        numbered = line_positions(raw.select("*", *read_order()))
+        texts = numbered.where(F.col("position") >= skip).select(*CSV_TEXT_SCHEMA.fieldNames())
     return conform(texts, spec, enforce=False, exponent_text=True)
 
 
