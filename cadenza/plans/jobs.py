@@ -185,8 +185,8 @@ def build_star_lake(spark: SparkSession, song_root: str, log_root: str,
     songs by year and artist_id, artists and users unpartitioned, time and songplays by year
     and month; every write replaces the dataset. Returns songplays read back by its root."""
     out = LakeLayout(output_root)
-    song_data = fsrc.with_expected_columns(fsrc.read_json_inferred(
-        spark, f"{song_root.rstrip('/')}/song_data/*/*/*/*.json"), fsrc.SONG_SCHEMA)
+    song_data = fsrc.with_expected_columns(
+        fsrc.read_json_tree_inferred(spark, song_root, "song_data", 3), fsrc.SONG_SCHEMA)
     log_data = fsrc.with_expected_columns(fsrc.read_json_inferred(
         spark, f"{log_root.rstrip('/')}/log_data/*/*/*.json"), LOG_SCHEMA)
     fsink.write_partitioned(dims.build_songs_distinct(song_data), out.path("songs"),

@@ -51,10 +51,10 @@ def songs_write_partitioned(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def songplays_write_partitioned(spark: SparkSession, folder: str) -> DataFrame:
-    """The lake fact written twice by calendar year and month, read back by root. The fact
-    is checkpointed first so both writes store the same generated keys."""
+    """The lake fact written twice by calendar year and month, read back by root; the second
+    write replaces the first, generated keys included."""
     path = work_folder(spark, "songplays")
-    fact = facts.songplays_lake(spark, folder).checkpoint(eager=True)
+    fact = facts.songplays_lake(spark, folder)
     for _ in range(2):
         fsink.write_partitioned(fact, path, ["year", "month"])
     return read_partitioned(spark, path, LAKE_FACT_LAYOUT)

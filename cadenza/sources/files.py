@@ -82,6 +82,20 @@ def with_expected_columns(df: DataFrame, schema) -> DataFrame:
     return df.select("*", *missing) if missing else df
 
 
+def read_json_tree_inferred(spark: SparkSession, root: str, folder: str,
+                            levels: int) -> DataFrame:
+    """JSON files exactly ``levels`` folders below ``root/folder`` (as the glob
+    ``folder/*/*/*/*.json`` for three levels), schema inferred.
+
+    The tree is listed recursively, which Spark parallelises, and files at other depths are
+    filtered out by path; expanding the glob instead walks every folder one by one."""
+    configure(spark)
+    df = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
+          .json(f"{root.rstrip('/')}/{folder}"))
+    depth = rf"^{folder}/([^/]+/){{{levels}}}[^/]+\.json$"
+    return df.where(relative_path(root).rlike(depth))
+
+
 def json_text_fields(spark: SparkSession, path: str | Sequence[str],
                      recursive: bool = False) -> DataFrame:
     """Each JSON line as a map from lower-cased key to the value's text."""

@@ -164,3 +164,12 @@ def test_delimited_staging_skips_several_header_lines(spark):
     assert b["ts"] == 1765070000000 and b["userid"] is None and b["length"] is None
     a = [r for r in rows if r["artist"] == "A"][0]
     assert a["length"] == Decimal("247") and a["registration"] == Decimal("1765070000000")
+
+
+def test_json_tree_reads_one_depth_only(spark):
+    root = scratch()
+    write_lines(f"{root}/song_data/A/B/C/TR1.json", [json.dumps({"song_id": "S1", "year": 1})])
+    write_lines(f"{root}/song_data/A/B/TR2.json", [json.dumps({"song_id": "S2", "year": 2})])
+    write_lines(f"{root}/song_data/A/B/C/D/TR3.json", [json.dumps({"song_id": "S3"})])
+    got = fsrc.read_json_tree_inferred(spark, root, "song_data", 3).collect()
+    assert [r["song_id"] for r in got] == ["S1"]
