@@ -190,7 +190,7 @@ def build_star_lake(spark: SparkSession, song_root: str, log_root: str,
     log_data = fsrc.with_expected_columns(fsrc.read_json_inferred(
         spark, f"{log_root.rstrip('/')}/log_data/*/*/*.json"), LOG_SCHEMA)
     fsink.write_partitioned(dims.build_songs_distinct(song_data), out.path("songs"),
-                            ["year", "artist_id"])
+                            ["year", "artist_id"], spread="hash")
     fsink.write_parquet(dims.build_artists_distinct(song_data), out.path("artists"))
     fsink.write_parquet(dims.build_users_distinct(log_data), out.path("users"))
     time_rows = dims.build_time_per_play(log_data)

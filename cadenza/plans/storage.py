@@ -36,7 +36,8 @@ def read_partitioned(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 def parquet_readback(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct song tuples written partitioned by year and artist_id, read back by root."""
     path = work_folder(spark, "songs")
-    fsink.write_partitioned(dims.songs_distinct(spark, folder), path, ["year", "artist_id"])
+    fsink.write_partitioned(dims.songs_distinct(spark, folder), path, ["year", "artist_id"],
+                            spread="hash")
     return read_partitioned(spark, path, SONGS_LAYOUT)
 
 
@@ -46,7 +47,7 @@ def songs_write_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     path = work_folder(spark, "songs")
     songs = dims.songs_distinct(spark, folder)
     for _ in range(2):
-        fsink.write_partitioned(songs, path, ["year", "artist_id"])
+        fsink.write_partitioned(songs, path, ["year", "artist_id"], spread="hash")
     return read_partitioned(spark, path, SONGS_LAYOUT)
 
 

@@ -22,11 +22,24 @@ JOB_SETTINGS = {
 }
 
 
+# Spark lists many input files with a job of up to this many tasks; left at this default, a
+# tree of small files (one per song) becomes one task per file.
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+LISTING_DEFAULT = "10000"
+
+
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings the jobs need; safe to call repeatedly."""
+    """Apply the settings the jobs need; safe to call repeatedly.
+
+    File listing is sized to the cluster (four tasks per core, at least 64, at most Spark's
+    default) unless the session already chose a value.
+    """
     for key, value in JOB_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    if spark.conf.get(LISTING_PARALLELISM, LISTING_DEFAULT) == LISTING_DEFAULT:
+        cores = spark.sparkContext.defaultParallelism
+        spark.conf.set(LISTING_PARALLELISM, str(min(int(LISTING_DEFAULT), max(64, 4 * cores))))
     return spark
 
 

@@ -18,14 +18,25 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
+def write_partitioned(df: DataFrame, path: str, by: Sequence[str],
+                      spread: str = "rebalance") -> None:
     """Replace a dataset laid out as one folder per value combination of ``by``.
 
-    Rows are rebalanced on the partition columns first, so each folder gets few files, while
-    adaptive execution splits a value that holds a large share of the rows (a busy month)
-    over several tasks instead of one.
+    ``spread="rebalance"`` (few, large folders such as months): rows are rebalanced on the
+    partition columns, so each folder gets few files while adaptive execution splits a value
+    holding a large share of the rows (a busy month) over several tasks.
+    ``spread="hash"`` (many small folders such as one per artist): rows are hash partitioned
+    on the partition columns over all shuffle partitions, one file per folder, so the folders
+    are written by every task in parallel rather than by the few tasks small data coalesces to.
     """
-    (df.hint("rebalance", *by).write.mode("overwrite").partitionBy(*by).parquet(path))
+    if spread == "hash":
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        laid_out = df.repartition(n, *by)
+    elif spread == "rebalance":
+        laid_out = df.hint("rebalance", *by)
+    else:
+        raise ValueError(f"unknown spread {spread!r}")
+    laid_out.write.mode("overwrite").partitionBy(*by).parquet(path)
 
 
 def write_csv_quoted(df: DataFrame, path: str) -> None:
