@@ -13,9 +13,11 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC wall clock, runtime re-planning with skew splitting.
+# Settings every job relies on: UTC wall clock, casts that fail on bad values (loads depend on
+# it to reject a batch), runtime re-planning with skew splitting.
 JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
