@@ -33,6 +33,7 @@ def parse(argv=None) -> argparse.Namespace:
     star.add_argument("--namespace", help="catalog namespace for the tables")
     star.add_argument("--location", help="folder of the namespace, when it is created")
     star.add_argument("--output", help="output folder (lake profile)")
+    star.add_argument("--run-date", help="stage only this day's log files (staged profile)")
     serving = sub.add_parser("serving", help="build the serving tables from CSV exports")
     serving.add_argument("--csv", required=True)
     serving.add_argument("--output", required=True)
@@ -69,7 +70,7 @@ def main(argv=None) -> None:
             jobs.build_star_warehouse(spark, args.songs, args.logs, namespace)
         else:
             jobs.build_star_staged(spark, args.songs, args.logs, spark.read.parquet(args.rules),
-                                   namespace)
+                                   namespace, run_date=args.run_date)
 
 
 if __name__ == "__main__":

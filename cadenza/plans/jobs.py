@@ -206,10 +206,11 @@ def build_star_lake(spark: SparkSession, song_root: str, log_root: str,
 
 def build_star_staged(spark: SparkSession, song_root: str, log_root: str, rules: DataFrame,
                       namespace: str, file_format: str = "json",
-                      create: bool = True) -> DataFrame:
+                      create: bool = True, run_date: str | None = None) -> DataFrame:
     """One hourly run: stage events and songs, append the hashed-key fact, replace users,
     songs, artists and time, then run every quality rule in check order and fail on the
-    first that does not pass. An unknown input format fails before any table changes."""
+    first that does not pass. With ``run_date`` only that day's log files are staged. An
+    unknown input format fails before any table changes."""
     if file_format not in fsrc.FORMATS:
         raise ValueError(f"unknown file format {file_format!r}")
     if create:
@@ -217,7 +218,11 @@ def build_star_staged(spark: SparkSession, song_root: str, log_root: str, rules:
                                         "staging_songs": STAGING_SONGS, **STAGED_STAR},
                      drop=False)
     t = {n: f"{namespace}.{n}" for n in ("staging_events", "staging_songs", *STAR_TABLES)}
-    events = staging.stage_log_events(spark, log_root, t["staging_events"])
+    if run_date:
+        events = staging.stage_log_slice(spark, log_root, run_date, t["staging_events"],
+                                         file_format=file_format)
+    else:
+        events = staging.stage_log_events(spark, log_root, t["staging_events"])
     songs = staging.stage_song_files(spark, song_root, t["staging_songs"])
     fact = staged_fact(events, songs)
     load_append(spark, fact, t["songplays"], STAGED_STAR["songplays"])
