@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 from cadenza.plans import jobs
 from cadenza.session import configure
 from cadenza.sinks.tables import create_namespace
-from cadenza.streaming.incremental import run_incremental_load
+from cadenza.streaming.incremental import run_incremental_load, store_catalogue
 
 
 def parse(argv=None) -> argparse.Namespace:
@@ -44,6 +44,8 @@ def parse(argv=None) -> argparse.Namespace:
     inc.add_argument("--output", required=True)
     inc.add_argument("--checkpoint", required=True)
     inc.add_argument("--files-per-batch", type=int)
+    inc.add_argument("--catalogue-table", help="store the catalogue bucketed under this name "
+                     "and join against it")
     return p.parse_args(argv)
 
 
@@ -53,8 +55,11 @@ def main(argv=None) -> None:
     if args.command == "serving":
         jobs.build_serving_tables(spark, args.csv, args.output, args.buckets)
     elif args.command == "incremental":
-        run_incremental_load(spark, args.inbox, spark.read.parquet(args.catalogue),
-                             args.output, args.checkpoint, args.files_per_batch)
+        records = spark.read.parquet(args.catalogue)
+        if args.catalogue_table:
+            records = store_catalogue(records, args.catalogue_table)
+        run_incremental_load(spark, args.inbox, records, args.output, args.checkpoint,
+                             args.files_per_batch, keyed=bool(args.catalogue_table))
     elif args.profile == "lake":
         jobs.build_star_lake(spark, args.songs, args.logs, args.output)
     else:

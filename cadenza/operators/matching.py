@@ -63,6 +63,29 @@ def match_rounded(plays: DataFrame, records: DataFrame, how: str = "inner",
     return plays.join(recs, cond, how).select(*plays.columns, "song_id", "artist_id")
 
 
+MATCH_KEY = ["match_title", "match_artist", "match_seconds"]
+
+
+def keyed_catalogue(records: DataFrame, precision: int = 18) -> DataFrame:
+    """The raw catalogue's whole-second match key (title, artist name, whole seconds) as plain
+    columns, with the ids a match returns; stored bucketed by the key, it lets a join skip
+    shuffling the catalogue."""
+    return records.select(F.col("title").alias("match_title"),
+                          F.col("artist_name").alias("match_artist"),
+                          whole_seconds(F.col("duration"), precision).alias("match_seconds"),
+                          "song_id", "artist_id")
+
+
+def match_rounded_keyed(plays: DataFrame, keyed: DataFrame, how: str = "left",
+                        precision: int = 18) -> DataFrame:
+    """As :func:`match_rounded`, against a catalogue already in :func:`keyed_catalogue` form.
+    The join keys are exactly the stored key columns, so a catalogue table bucketed by them
+    is read bucket by bucket and only the plays are shuffled."""
+    cond = ((F.col("song") == F.col("match_title")) & (F.col("artist") == F.col("match_artist"))
+            & (whole_seconds(F.col("length"), precision) == F.col("match_seconds")))
+    return plays.join(keyed, cond, how).select(*plays.columns, "song_id", "artist_id")
+
+
 def match_title_then_name(plays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
     """Two independent inner joins: songs on title alone, artists on name alone. Duration is
     ignored and the song need not be that artist's; several matches multiply."""

@@ -19,7 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 from cadenza.functions import keys as kf
 from cadenza.functions import time as tf
 from cadenza.operators.filters import plays
-from cadenza.operators.matching import match_rounded
+from cadenza.operators.matching import (MATCH_KEY, keyed_catalogue, match_rounded,
+                                        match_rounded_keyed)
 from cadenza.plans.dimensions import user_id
 from cadenza.plans.facts import FACT_VALUES
 from cadenza.session import configure
@@ -39,10 +40,24 @@ def landed_plays(spark: SparkSession, inbox: str, files_per_batch: int | None =
     return reader.json(f"{inbox.rstrip('/')}/log_data/*/*/*.json")
 
 
-def staged_fact_stream(events: DataFrame, records: DataFrame) -> DataFrame:
+def store_catalogue(records: DataFrame, table: str, buckets: int = 64) -> DataFrame:
+    """Store the catalogue's match key and ids as a table bucketed by the key, for the
+    incremental load to join against without shuffling the catalogue on every batch.
+    Rewrite it when the catalogue changes (plays already loaded are not rematched)."""
+    (keyed_catalogue(records).write.mode("overwrite").bucketBy(buckets, *MATCH_KEY)
+     .format("parquet").saveAsTable(table))
+    return records.sparkSession.table(table)
+
+
+def staged_fact_stream(events: DataFrame, records: DataFrame,
+                       keyed: bool = False) -> DataFrame:
     """The staged fact of a stream of log lines, against a static catalogue: every play once
-    per whole-second match or once unmatched, keyed by MD5 of session and time."""
-    matched = match_rounded(plays(events), records, "left")
+    per whole-second match or once unmatched, keyed by MD5 of session and time. With
+    ``keyed``, ``records`` is a catalogue stored by :func:`store_catalogue`."""
+    if keyed:
+        matched = match_rounded_keyed(plays(events), records, "left")
+    else:
+        matched = match_rounded(plays(events), records, "left")
     values = matched.select(tf.epoch_seconds("ts").alias("start_time"),
                             user_id().alias("user_id"), "level", "song_id", "artist_id",
                             F.col("sessionId").alias("session_id"), "location",
@@ -53,10 +68,11 @@ def staged_fact_stream(events: DataFrame, records: DataFrame) -> DataFrame:
 
 def start_incremental_load(spark: SparkSession, inbox: str, records: DataFrame, output: str,
                            checkpoint: str, files_per_batch: int | None = None,
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True, keyed: bool = False) -> StreamingQuery:
     """Start the load: append fact rows for newly landed files to ``output`` (a folder the
-    stream owns). With ``available_now`` it processes what has landed and stops."""
-    fact = staged_fact_stream(landed_plays(spark, inbox, files_per_batch), records)
+    stream owns). With ``available_now`` it processes what has landed and stops. With
+    ``keyed``, ``records`` is a catalogue table stored by :func:`store_catalogue`."""
+    fact = staged_fact_stream(landed_plays(spark, inbox, files_per_batch), records, keyed)
     writer = (fact.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -65,9 +81,11 @@ def start_incremental_load(spark: SparkSession, inbox: str, records: DataFrame,
 
 
 def run_incremental_load(spark: SparkSession, inbox: str, records: DataFrame, output: str,
-                         checkpoint: str, files_per_batch: int | None = None) -> None:
+                         checkpoint: str, files_per_batch: int | None = None,
+                         keyed: bool = False) -> None:
     """Process every file that has landed and not been read yet, then return."""
-    query = start_incremental_load(spark, inbox, records, output, checkpoint, files_per_batch)
+    query = start_incremental_load(spark, inbox, records, output, checkpoint, files_per_batch,
+                                   keyed=keyed)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -45,3 +45,28 @@ def test_each_file_once_across_restarts(spark):
     rows = loaded_fact(spark, out).collect()
     assert len(rows) == 3
     assert sorted(r["song_id"] or "" for r in rows) == ["", "S1", "S1"]
+
+
+def test_bucketed_catalogue_is_not_shuffled(spark):
+    from cadenza.operators.matching import match_rounded, match_rounded_keyed
+    from cadenza.plans.jobs import new_namespace
+    from cadenza.streaming.incremental import store_catalogue
+
+    records = spark.createDataFrame(
+        [("Hit", "Band", 200.0 + i % 3, f"S{i}", "A1") for i in range(50)],
+        "title string, artist_name string, duration double, song_id string, artist_id string")
+    table = f"{new_namespace(spark, 'cat')}.catalogue"
+    keyed = store_catalogue(records, table, buckets=4)
+    plays = spark.createDataFrame([(i, "Hit", "Band", 200.2 + i % 4) for i in range(20)],
+                                  "pid int, song string, artist string, length double")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = match_rounded_keyed(plays, keyed, "left")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        got = sorted((r["pid"], r["song_id"] or "") for r in joined.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange") == 1
+    want = sorted((r["pid"], r["song_id"] or "") for r in
+                  match_rounded(plays, records, "left").collect())
+    assert got == want
