@@ -220,10 +220,11 @@ WAREHOUSE_STAR = {
     ),
 }
 
-# Layout of the warehouse star: (distribution column or None, sort columns).
+# Layout of the warehouse star: (distribution column or None, sort columns). The fact and
+# users share the listener bucketing, so joining them needs no shuffle.
 WAREHOUSE_LAYOUT = {
     "songplays": ("user_id", ("songplay_id",)),
-    "users": (None, ("user_id",)),
+    "users": ("user_id", ("user_id",)),
     "songs": (None, ("song_id",)),
     "artists": (None, ("artist_id",)),
     "time": (None, ("start_time",)),
