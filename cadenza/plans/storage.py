@@ -130,3 +130,16 @@ def star_publish_jdbc(spark: SparkSession, folder: str) -> DataFrame:
     back = publish_jdbc(fact, url, "songplays", EMBEDDED_DERBY_DRIVER)
     return back.select(*[F.col(c.upper()).alias(c) if c.upper() in back.columns else F.col(c)
                          for c in fact.columns])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# What a reader of the written datasets sees, over the raw tables registered as views.
+
+SONGS_READBACK_SQL = """
+SELECT DISTINCT song_id, title, duration, year, artist_id FROM song_records
+"""
+
+FACT_APPENDED_TWICE_SQL = f"""
+WITH f AS ({facts.SONGPLAYS_STAGED_SQL})
+SELECT * FROM f UNION ALL SELECT * FROM f
+"""
