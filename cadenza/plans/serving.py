@@ -93,7 +93,8 @@ class ServingStore:
                     clustering, self.buckets)
 
     def read(self, table: str) -> DataFrame:
-        return read_keyed(self.spark, self.path(table)).select(*SERVING_TABLES[table].columns)
+        spec = SERVING_TABLES[table]
+        return read_keyed(self.spark, self.path(table), spec.schema).select(*spec.columns)
 
     def write_all(self, extract: DataFrame) -> None:
         self.write("song_plays", build_song_plays(extract))
@@ -104,19 +105,22 @@ class ServingStore:
         """Which artist, title and length were heard at this session and item position?"""
         return lookup_keyed(self.spark, self.path("song_plays"),
                             {"session_id": session_id, "item_in_session": item_in_session},
-                            self.buckets).select(*SERVING_TABLES["song_plays"].columns)
+                            self.buckets, schema=SERVING_TABLES["song_plays"].schema
+                            ).select(*SERVING_TABLES["song_plays"].columns)
 
     def session_plays(self, user_id: int, session_id: int) -> DataFrame:
         """What did this listener play in this session, in order, under which name?"""
         rows = lookup_keyed(self.spark, self.path("plays_per_user"),
                             {"user_id": user_id, "session_id": session_id}, self.buckets,
-                            clustering=["item_in_session"])
+                            clustering=["item_in_session"],
+                            schema=SERVING_TABLES["plays_per_user"].schema)
         return rows.select("item_in_session", "artist", "song_title", "first_name", "last_name")
 
     def listeners_of(self, song_title: str) -> DataFrame:
         """Who listened to this title? One row per listener, by user_id."""
         rows = lookup_keyed(self.spark, self.path("users_per_song"),
-                            {"song_title": song_title}, self.buckets, clustering=["user_id"])
+                            {"song_title": song_title}, self.buckets, clustering=["user_id"],
+                            schema=SERVING_TABLES["users_per_song"].schema)
         return rows.select("user_id", "first_name", "last_name")
 
 
@@ -131,9 +135,10 @@ def _extract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _first_record(extract: DataFrame, columns: list[str]):
-    """Lookup parameters taken from the data: the key of the first record in file order."""
+    """Lookup parameters taken from the data: the key of the first record in file order
+    (None when there is no record; the lookup then finds nothing)."""
     row = extract.agg(F.min(F.struct(*FILE_ORDER, *columns)).alias("r")).first()["r"]
-    return [row[c] for c in columns]
+    return [row[c] if row is not None else None for c in columns]
 
 
 def artist_present_filter(spark: SparkSession, folder: str) -> DataFrame:

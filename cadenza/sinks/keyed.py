@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BUCKET = "bucket"
 
@@ -34,15 +35,24 @@ def write_keyed(df: DataFrame, path: str, partition_key: Sequence[str],
      .write.mode("overwrite").partitionBy(BUCKET).parquet(path))
 
 
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    """The whole stored table, without the slice column."""
-    return spark.read.parquet(path).drop(BUCKET)
+def _read(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(T.StructType([*schema.fields,
+                                           T.StructField(BUCKET, T.IntegerType())])).parquet(path)
+
+
+def read_keyed(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The whole stored table, without the slice column. Give the table's ``schema`` to read
+    a table that may hold no rows."""
+    return _read(spark, path, schema).drop(BUCKET)
 
 
 def lookup_keyed(spark: SparkSession, path: str, key_values: dict, buckets: int = 64,
-                 clustering: Sequence[str] = ()) -> DataFrame:
+                 clustering: Sequence[str] = (),
+                 schema: T.StructType | None = None) -> DataFrame:
     """Rows of one partition key, reading only that key's slice, in clustering order."""
-    table = spark.read.parquet(path)
+    table = _read(spark, path, schema)
     types = {f.name: f.dataType for f in table.schema.fields}
     literals = [F.lit(v).cast(types[k]) for k, v in key_values.items()]
     cond = F.col(BUCKET) == slice_of(literals, buckets)

@@ -60,3 +60,13 @@ def test_lookups_answer_from_one_slice(spark):
     assert items == sorted(items) and len(items) == len(set(items)) > 0
     listeners = [r["user_id"] for r in serving.listeners_by_song(spark, folder).collect()]
     assert listeners == sorted(listeners) and len(listeners) > 0
+
+
+def test_lookups_on_an_empty_export(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("empty"))
+    header = "artist,auth,firstName,gender,itemInSession,lastName,length,level,location,method,"\
+             "page,registration,sessionId,song,status,ts,userId"
+    spark.createDataFrame([("f.csv", 0, header)], "file_name string, line_no int, line string") \
+        .write.parquet(f"{folder}/csv_lines.parquet")
+    assert serving.play_by_session_item(spark, folder).count() == 0
+    assert serving.listeners_by_song(spark, folder).count() == 0
