@@ -291,9 +291,11 @@ EXTRACT_TYPES = ("artist string, first_name string, gender string, item_in_sessi
                  "session_id int, song string, user_id int")
 
 
-def read_extract_csv(spark: SparkSession, path: str, typed: bool = True) -> DataFrame:
-    """The quoted extract CSV read back, typed or as text fields."""
+def read_extract_csv(spark: SparkSession, path: str, typed: bool = True,
+                     multiline: bool = False) -> DataFrame:
+    """The quoted extract CSV read back, typed or as text fields; ``multiline`` keeps line
+    breaks inside quoted fields (each file is then read by one task)."""
     schema = EXTRACT_TYPES if typed else ", ".join(
         f"{c} string" for c in serving.EXTRACT_COLUMNS)
-    return (spark.read.schema(schema).options(**fsink.QUOTED_CSV).option("multiLine", "false")
-            .csv(path))
+    return (spark.read.schema(schema).options(**fsink.QUOTED_CSV)
+            .option("multiLine", str(multiline).lower()).csv(path))

@@ -40,7 +40,8 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str],
 
 
 def write_csv_quoted(df: DataFrame, path: str) -> None:
-    """Write CSV with a header line and every field quoted."""
+    """Write CSV with a header line and every field quoted. A line break inside a value is
+    written as the file's CRLF separator; read such files back with multi-line parsing."""
     df.write.mode("overwrite").options(**QUOTED_CSV).csv(path)
 
 

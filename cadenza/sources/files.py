@@ -133,11 +133,16 @@ def stage_json_paths(spark: SparkSession, path: str | Sequence[str], json_paths:
     return conform(texts, spec, enforce=False)
 
 
-def read_event_csv(spark: SparkSession, path: str, with_order: bool = False) -> DataFrame:
+def read_event_csv(spark: SparkSession, path: str, with_order: bool = False,
+                   multiline: bool = False) -> DataFrame:
     """All event CSV files under ``path`` as 17 text fields, each file's header skipped and
-    repeated records kept. With ``with_order`` the read order columns are added."""
+    repeated records kept. With ``with_order`` the read order columns are added.
+
+    ``multiline`` keeps line breaks inside quoted fields, at the price of reading each file in
+    one task; leave it off for exports whose fields never hold a line break."""
     configure(spark)
     df = (spark.read.schema(CSV_TEXT_SCHEMA).options(**CSV_OPTIONS).option("header", "true")
+          .option("multiLine", str(multiline).lower())
           .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").csv(path))
     fields = CSV_TEXT_SCHEMA.fieldNames()
     if with_order:

@@ -173,3 +173,17 @@ def test_json_tree_reads_one_depth_only(spark):
     write_lines(f"{root}/song_data/A/B/C/D/TR3.json", [json.dumps({"song_id": "S3"})])
     got = fsrc.read_json_tree_inferred(spark, root, "song_data", 3).collect()
     assert [r["song_id"] for r in got] == ["S1"]
+
+
+def test_quoted_line_breaks_round_trip_with_multiline(spark):
+    path = scratch() + "/extract"
+    # A made-up row whose text holds a line break inside a quoted field.
+    df = spark.createDataFrame([("two\nlines", "F", 1, 1.5, 3, 7)],
+                               "artist string, gender string, item_in_session int, "
+                               "length double, session_id int, user_id int")
+    full = df.selectExpr("artist", "'Ann' AS first_name", "gender", "item_in_session",
+                         "'Lee' AS last_name", "length", "'free' AS level", "'X' AS location",
+                         "session_id", "'S' AS song", "user_id")
+    fsink.write_csv_quoted(full, path)
+    back = read_extract_csv(spark, path, multiline=True).collect()
+    assert [r["artist"] for r in back] == ["two\r\nlines"]   # the break is written as CRLF
