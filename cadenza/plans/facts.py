@@ -88,14 +88,21 @@ def build_plays_time_join(events: DataFrame) -> DataFrame:
 
 
 def build_songplays_lake(events: DataFrame, songs: DataFrame, artists: DataFrame,
-                         time_rows: DataFrame | None = None) -> DataFrame:
+                         time_rows: DataFrame | None = None,
+                         repeat_shared_times: bool = True) -> DataFrame:
     """Lake fact: plays matched to songs by title and to artists by name, float-based time,
-    repeated once per play sharing the start_time, with calendar year and month."""
+    repeated once per play sharing the start_time, with calendar year and month.
+
+    The repetition comes from joining a time table that holds one row per play; it grows with
+    the square of plays per 128-second slot. ``repeat_shared_times=False`` joins distinct
+    times instead, giving one row per match."""
     matched = match_title_then_name(with_float32_time(events), songs, artists)
     if time_rows is None:
         time_rows = dims.build_time_per_play(events)
-    fanned = join_time_fanout(matched, time_rows.select("start_time", "year", "month"),
-                              ["year", "month"])
+    time_rows = time_rows.select("start_time", "year", "month")
+    if not repeat_shared_times:
+        time_rows = time_rows.distinct()
+    fanned = join_time_fanout(matched, time_rows, ["year", "month"])
     return fanned.select(
         kf.unique_key().alias("songplay_id"), "start_time", F.col("userId").alias("user_id"),
         "level", "song_id", "artist_id", F.col("sessionId").cast("bigint").alias("sessionId"),

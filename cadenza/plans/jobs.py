@@ -180,10 +180,11 @@ class LakeLayout:
 
 
 def build_star_lake(spark: SparkSession, song_root: str, log_root: str,
-                    output_root: str) -> DataFrame:
+                    output_root: str, repeat_shared_times: bool = True) -> DataFrame:
     """Read song and log JSON with inferred types and write the lake's Parquet datasets:
     songs by year and artist_id, artists and users unpartitioned, time and songplays by year
-    and month; every write replaces the dataset. Returns songplays read back by its root."""
+    and month; every write replaces the dataset. Returns songplays read back by its root.
+    ``repeat_shared_times=False`` keeps one fact row per match (see build_songplays_lake)."""
     out = LakeLayout(output_root)
     song_data = fsrc.with_expected_columns(
         fsrc.read_json_tree_inferred(spark, song_root, "song_data", 3), fsrc.SONG_SCHEMA)
@@ -197,7 +198,8 @@ def build_star_lake(spark: SparkSession, song_root: str, log_root: str,
     fsink.write_partitioned(time_rows, out.path("time"), ["year", "month"])
     songs = fsrc.read_parquet(spark, out.path("songs"))
     artists = fsrc.read_parquet(spark, out.path("artists"))
-    fact = facts.build_songplays_lake(log_data, songs, artists, time_rows)
+    fact = facts.build_songplays_lake(log_data, songs, artists, time_rows,
+                                      repeat_shared_times)
     fsink.write_partitioned(fact, out.path("songplays"), ["year", "month"])
     return fsrc.read_parquet(spark, out.path("songplays"))
 

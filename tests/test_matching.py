@@ -65,3 +65,17 @@ def test_time_fanout_repeats_by_shared_start_time(spark):
     out = join_time_fanout(plays, time_rows, ["year", "month"]).collect()
     assert sorted((r["pid"], r["year"], r["month"]) for r in out) == [
         (1, 2025, 12), (1, 2025, 12), (2, 2025, 12), (2, 2025, 12), (3, 2026, 1)]
+
+
+def test_lake_fact_without_repetition(spark):
+    from cadenza.plans.facts import build_songplays_lake
+    # Made-up plays for the test: two plays in one 128-second slot.
+    events = spark.createDataFrame(
+        [("f", "Band", "NextSong", ts, "Hit", 5, "7", "ua", "free", "X")
+         for ts in (1764556278000, 1764556279000)],
+        "log_file string, artist string, page string, ts bigint, song string, sessionId int, "
+        "userId string, userAgent string, level string, location string")
+    songs = spark.createDataFrame([("S1", "Hit")], "song_id string, title string")
+    artists = spark.createDataFrame([("A1", "Band")], "artist_id string, name string")
+    assert build_songplays_lake(events, songs, artists).count() == 4
+    assert build_songplays_lake(events, songs, artists, repeat_shared_times=False).count() == 2
