@@ -70,3 +70,11 @@ def test_lookups_on_an_empty_export(spark, tmp_path_factory):
         .write.parquet(f"{folder}/csv_lines.parquet")
     assert serving.play_by_session_item(spark, folder).count() == 0
     assert serving.listeners_by_song(spark, folder).count() == 0
+
+
+def test_each_lookup_reads_one_slice(spark):
+    folder = os.path.join(data_root(), "sf0.001")
+    for lookup in (serving.play_by_session_item, serving.plays_by_user_session,
+                   serving.listeners_by_song):
+        plan = lookup(spark, folder)._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(bucket" in plan and "(bucket#" in plan
