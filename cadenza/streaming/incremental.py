@@ -18,26 +18,33 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cadenza.functions import keys as kf
 from cadenza.functions import time as tf
+from cadenza.operators.conform import conform
 from cadenza.operators.filters import plays
-from cadenza.operators.matching import (MATCH_KEY, keyed_catalogue, match_rounded,
-                                        match_rounded_keyed)
-from cadenza.plans.dimensions import user_id
+from cadenza.operators.matching import MATCH_KEY, keyed_catalogue
 from cadenza.plans.facts import FACT_VALUES
 from cadenza.session import configure
-from cadenza.specs import LOG_SCHEMA
+from cadenza.specs import STAGING_EVENTS
 
 # Keep the record of seen file names for ten years, so a re-landed file is always recognised.
 SEEN_FILES_AGE = "3650d"
 
 
-def landed_plays(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the JSON log lines of files landing under ``inbox/log_data/YYYY/MM``."""
+def landed_events(spark: SparkSession, inbox: str,
+                  files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the log lines of files landing under ``inbox/log_data/YYYY/MM``, staged as
+    the hourly load stages them: keys matched to columns in any case, values converted with
+    casts that fail the batch on a value that does not fit."""
     configure(spark)
-    reader = (spark.readStream.schema(LOG_SCHEMA).option("maxFileAge", SEEN_FILES_AGE)
+    reader = (spark.readStream.option("maxFileAge", SEEN_FILES_AGE)
               .option("latestFirst", "false"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    return reader.json(f"{inbox.rstrip('/')}/log_data/*/*/*.json")
+    lines = reader.text(f"{inbox.rstrip('/')}/log_data/*/*/*.json")
+    fields = F.transform_keys(F.from_json("value", "map<string,string>"),
+                              lambda k, v: F.lower(k))
+    texts = lines.select(fields.alias("_f")).select(
+        *[F.col("_f").getItem(c).alias(c) for c in STAGING_EVENTS.columns])
+    return conform(texts, STAGING_EVENTS, enforce=False)
 
 
 def store_catalogue(records: DataFrame, table: str, buckets: int = 64) -> DataFrame:
@@ -49,19 +56,18 @@ def store_catalogue(records: DataFrame, table: str, buckets: int = 64) -> DataFr
     return records.sparkSession.table(table)
 
 
-def staged_fact_stream(events: DataFrame, records: DataFrame,
-                       keyed: bool = False) -> DataFrame:
-    """The staged fact of a stream of log lines, against a static catalogue: every play once
-    per whole-second match or once unmatched, keyed by MD5 of session and time. With
-    ``keyed``, ``records`` is a catalogue stored by :func:`store_catalogue`."""
-    if keyed:
-        matched = match_rounded_keyed(plays(events), records, "left")
-    else:
-        matched = match_rounded(plays(events), records, "left")
+def staged_fact_stream(events: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The staged fact of a stream of staged log lines, against a static catalogue in
+    :func:`keyed_catalogue` form: every play once per whole-second match or once unmatched,
+    keyed by MD5 of session and time. The join keys are the catalogue's stored key columns,
+    so a catalogue kept by :func:`store_catalogue` is not shuffled."""
+    cond = ((F.col("song") == F.col("match_title")) & (F.col("artist") == F.col("match_artist"))
+            & (F.col("length") == F.col("match_seconds")))
+    matched = plays(events).join(catalogue, cond, "left")
     values = matched.select(tf.epoch_seconds("ts").alias("start_time"),
-                            user_id().alias("user_id"), "level", "song_id", "artist_id",
-                            F.col("sessionId").alias("session_id"), "location",
-                            F.col("userAgent").alias("user_agent"))
+                            F.col("userid").alias("user_id"), "level", "song_id", "artist_id",
+                            F.col("sessionid").alias("session_id"), "location",
+                            F.col("useragent").alias("user_agent"))
     return values.select(kf.play_hash_key("session_id", "start_time").alias("songplay_id"),
                          *FACT_VALUES)
 
@@ -70,9 +76,11 @@ def start_incremental_load(spark: SparkSession, inbox: str, records: DataFrame,
                            checkpoint: str, files_per_batch: int | None = None,
                            available_now: bool = True, keyed: bool = False) -> StreamingQuery:
     """Start the load: append fact rows for newly landed files to ``output`` (a folder the
-    stream owns). With ``available_now`` it processes what has landed and stops. With
-    ``keyed``, ``records`` is a catalogue table stored by :func:`store_catalogue`."""
-    fact = staged_fact_stream(landed_plays(spark, inbox, files_per_batch), records, keyed)
+    stream owns). With ``available_now`` it processes what has landed and stops. ``records``
+    is the raw catalogue, or with ``keyed`` a catalogue table stored by
+    :func:`store_catalogue`."""
+    catalogue = records if keyed else keyed_catalogue(records)
+    fact = staged_fact_stream(landed_events(spark, inbox, files_per_batch), catalogue)
     writer = (fact.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
