@@ -19,13 +19,15 @@ from cadenza.operators.dedup import first_record_per_file
 from cadenza.operators.filters import plays
 from cadenza.operators.matching import (catalogue, join_time_fanout, match_first,
                                         match_rounded, match_title_then_name, song_lookup)
-from cadenza.operators.ordering import ARRIVAL_ORDER_FULL, with_arrival
+from cadenza.operators.ordering import ARRIVAL_ORDER, with_arrival
 from cadenza.operators.sequence import dense_sequence
 from cadenza.plans import dimensions as dims
 from cadenza.sources import tables
 
 FACT_VALUES = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id",
                "location", "user_agent"]
+# Fact columns not already in the arrival order, which break its ties.
+ROWWISE_TIEBREAK = ["userId", "level", "song_id", "artist_id", "location", "userAgent"]
 
 
 def _fact_values(start_time):
@@ -52,7 +54,11 @@ def build_songplays_rowwise(events: DataFrame, records: DataFrame, arrivals: Dat
     """Row-wise fact: one row per play, at most one matched song, millisecond time, and a
     serial key numbering plays from ``start`` in arrival order."""
     matched = with_arrival(build_plays_first_match(events, records), arrivals)
-    keyed = dense_sequence(matched, ARRIVAL_ORDER_FULL, start=start, name="songplay_id")
+    # Only the arrival order and the fact's own columns go into the numbering (and so into its
+    # checkpoint); plays equal in all of them are interchangeable in the result.
+    slim = matched.select(*ARRIVAL_ORDER, *ROWWISE_TIEBREAK)
+    keyed = dense_sequence(slim, ARRIVAL_ORDER + ROWWISE_TIEBREAK, start=start,
+                           name="songplay_id")
     return keyed.select("songplay_id", *_fact_values(tf.epoch_millis("ts")))
 
 
@@ -199,7 +205,8 @@ def play_hash_key(spark: SparkSession, folder: str) -> DataFrame:
 def dense_sequence_key(spark: SparkSession, folder: str) -> DataFrame:
     """Plays numbered 1..N without gaps in arrival order."""
     p = with_arrival(plays(tables.play_log(spark, folder)), tables.log_arrivals(spark, folder))
-    keyed = dense_sequence(p, ARRIVAL_ORDER_FULL, start=1, name="songplay_id")
+    keyed = dense_sequence(p.select(*ARRIVAL_ORDER), ARRIVAL_ORDER, start=1,
+                           name="songplay_id")
     return keyed.select("songplay_id", "log_file", "sessionId", "itemInSession", "ts")
 
 

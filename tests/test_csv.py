@@ -7,6 +7,9 @@ import io
 import os
 from collections import Counter
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from cadenza.sources.csv_text import parse_lines
 from cadenza.specs import CSV_FIELDS
 from tests.conftest import data_root
@@ -39,3 +42,21 @@ def test_matches_python_csv_on_sample(spark):
         fields += [""] * (len(CSV_FIELDS) - len(fields))
         want[tuple(f if f != "" else None for f in fields)] += 1
     assert got == want
+
+
+FIELD_TEXT = st.text(alphabet=st.sampled_from(list('ab ,"é字\'')), min_size=0, max_size=6)
+
+
+@settings(max_examples=15, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.lists(FIELD_TEXT, min_size=17, max_size=17), min_size=1, max_size=6))
+def test_parse_matches_python_writer(spark, rows):
+    lines = [("f.csv", 0, ",".join(CSV_FIELDS))]
+    for i, fields in enumerate(rows, start=1):
+        out = io.StringIO()
+        csv.writer(out, lineterminator="").writerow(fields)
+        lines.append(("f.csv", i, out.getvalue()))
+    df = spark.createDataFrame(lines, "file_name string, line_no int, line string")
+    got = sorted((tuple(r[c] for c in CSV_FIELDS) for r in parse_lines(df).collect()), key=repr)
+    want = sorted((tuple(f if f != "" else None for f in fields) for fields in rows), key=repr)
+    assert got == want
