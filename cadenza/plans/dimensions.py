@@ -282,7 +282,7 @@ def key_present_filter(spark: SparkSession, folder: str) -> DataFrame:
     return recs.drop("file_path", "record_no")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 # Independent statements of what the builders above return, over the raw tables registered
 # as views under their own names. Tests run them in DuckDB and compare the rows.
 

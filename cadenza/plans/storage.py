@@ -132,7 +132,7 @@ def star_publish_jdbc(spark: SparkSession, folder: str) -> DataFrame:
                          for c in fact.columns])
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB)
 # What a reader of the written datasets sees, over the raw tables registered as views.
 
 SONGS_READBACK_SQL = """

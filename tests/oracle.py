@@ -1,4 +1,4 @@
-"""Compare a Spark result with the rows DuckDB returns for a reference SQL statement."""
+"""Compare a Spark result with the rows DuckDB returns for an SQL statement of the same result."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Staging conversions, write-and-read-back queries and audits against reference SQL."""
+"""Staging conversions, write-and-read-back queries and audits against SQL statements."""
 
 from __future__ import annotations
 
@@ -24,6 +24,6 @@ CASES = [
 
 @pytest.mark.parametrize("build,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, scale, build, sql):
+def test_matches_sql_statement(spark, request, scale, build, sql):
     folder = request.getfixturevalue(scale)
     assert_same(build(spark, folder), folder, sql)
