@@ -123,10 +123,12 @@ def publish_jdbc(df: DataFrame, url: str, table: str, driver: str,
 
 
 def star_publish_jdbc(spark: SparkSession, folder: str) -> DataFrame:
-    """The row-wise fact published to an in-memory embedded database table and read back.
-    The embedded database lives inside this Spark process only."""
+    """The row-wise fact published twice to an in-memory embedded database table (the second
+    publish replaces the first) and read back. The embedded database lives inside this Spark
+    process only."""
     url = f"jdbc:derby:memory:star_{uuid.uuid4().hex[:8]};create=true"
-    fact = facts.songplays_rowwise(spark, folder)
+    fact = facts.songplays_rowwise(spark, folder).checkpoint(eager=True)
+    publish_jdbc(fact, url, "songplays", EMBEDDED_DERBY_DRIVER)
     back = publish_jdbc(fact, url, "songplays", EMBEDDED_DERBY_DRIVER)
     return back.select(*[F.col(c.upper()).alias(c) if c.upper() in back.columns else F.col(c)
                          for c in fact.columns])
