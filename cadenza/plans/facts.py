@@ -363,3 +363,18 @@ SELECT start_time, CAST(hour(start_time) AS INT) AS hour, CAST(day(start_time) A
        CAST(year(start_time) AS INT) AS year, CAST(dayofweek(start_time) AS VARCHAR) AS weekday
 FROM f
 """
+
+SONGPLAYS_LAKE_VALUES_SQL = f"""
+WITH p AS (SELECT *, {dims.FLOAT32_TIME_EXPR} AS start_time FROM play_log
+           WHERE page = 'NextSong'),
+songs AS (SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_records),
+artists AS (SELECT DISTINCT artist_id, artist_name AS name, artist_location,
+                   artist_latitude, artist_longitude FROM song_records),
+t AS (SELECT start_time, CAST(year(start_time) AS INT) AS year,
+             CAST(month(start_time) AS INT) AS month FROM p)
+SELECT p.start_time, p.userId AS user_id, p.level, s.song_id, a.artist_id,
+       CAST(p.sessionId AS BIGINT) AS sessionId, p.location, p.userAgent AS user_agent,
+       t.year, t.month
+FROM p JOIN songs s ON s.title = p.song JOIN artists a ON a.name = p.artist
+JOIN t USING (start_time)
+"""

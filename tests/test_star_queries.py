@@ -49,3 +49,16 @@ CASES = [
 def test_matches_sql_statement(spark, request, scale, build, sql):
     folder = request.getfixturevalue(scale)
     assert_same(build(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_lake_fact_values_and_unique_keys(spark, request, scale):
+    from pyspark.sql import functions as F
+    folder = request.getfixturevalue(scale)
+    fact = f.songplays_lake(spark, folder)
+    assert_same(fact.drop("songplay_id"), folder, f.SONGPLAYS_LAKE_VALUES_SQL)
+    counts = fact.agg(F.count("*"), F.countDistinct("songplay_id")).first()
+    assert counts[0] == counts[1]
+    keys = f.unique_row_key(spark, folder)
+    counts = keys.agg(F.count("*"), F.countDistinct("songplay_id")).first()
+    assert counts[0] == counts[1] == f.plays_filter(spark, folder).count()
