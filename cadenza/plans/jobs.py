@@ -23,6 +23,8 @@ from cadenza.functions import keys as kf
 from cadenza.functions import time as tf
 from cadenza.operators.conform import conform
 from cadenza.operators.dedup import distinct_rows, last_per_key
+from cadenza.operators.merge import insert_ignore, upsert_columns
+from cadenza.operators.ordering import ARRIVAL_ORDER_FULL
 from cadenza.operators.filters import has_artist, plays
 from cadenza.operators.sequence import dense_sequence
 from cadenza.plans import dimensions as dims
@@ -72,29 +74,51 @@ def read_log_files(spark: SparkSession, log_root: str) -> DataFrame:
 # ---------------------------------------------------------------- row-wise
 
 def build_star_rowwise(spark: SparkSession, song_root: str, log_root: str,
-                       arrivals: DataFrame, namespace: str) -> DataFrame:
-    """Reset the five star tables of ``namespace`` and load them from raw files.
+                       arrivals: DataFrame, namespace: str, reset: bool = True) -> DataFrame:
+    """Load the five row-wise star tables of ``namespace`` from raw files.
 
     Songs and artists (first record seen per key) are written before the fact; users take
     name and gender from the first play and level from the last; time holds one row per
-    distinct millisecond; the fact numbers plays 1..N in arrival order. Required columns are
+    distinct millisecond; the fact numbers plays in arrival order. Required columns are
     enforced: a NULL there fails the load.
+
+    With ``reset`` (the default) the tables are dropped and recreated first, so a rerun gives
+    the same tables. Without it the load merges into what is stored: new songs, artists and
+    times are inserted (a stored key wins), users are upserted (first name kept, latest level
+    taken) and the fact is appended with keys continuing after the stored maximum, so loading
+    the same files again leaves the dimensions unchanged and doubles the fact.
     """
-    reset_tables(spark, namespace, ROWWISE_STAR, drop=True)
+    reset_tables(spark, namespace, ROWWISE_STAR, drop=reset)
     t = {n: f"{namespace}.{n}" for n in STAR_TABLES}
     # Each raw input is parsed once and kept as Parquet beside the tables; the dimensions and
     # the fact then read that copy instead of parsing the JSON again.
     records = _with_record_numbers(spark, song_root,
                                    namespace_folder(spark, namespace, "raw_songs"))
-    load_replace(spark, dims.build_songs_first_seen(records), t["songs"], ROWWISE_STAR["songs"])
-    load_replace(spark, dims.build_artists_first_seen(records), t["artists"],
-                 ROWWISE_STAR["artists"])
     events = materialize(read_log_files(spark, log_root),
                          namespace_folder(spark, namespace, "raw_events"))
-    load_replace(spark, dims.build_users_upserted(events, arrivals), t["users"],
-                 ROWWISE_STAR["users"])
-    load_replace(spark, dims.build_time_unique(events), t["time"], ROWWISE_STAR["time"])
-    fact = facts.build_songplays_rowwise(events, records, arrivals)
+    first = F.lit(0)
+    songs = dims.build_songs_first_seen(records)
+    artists = dims.build_artists_first_seen(records)
+    users = dims.build_users_upserted(events, arrivals)
+    times = dims.build_time_unique(events)
+    start = 1
+    if not reset:
+        songs = insert_ignore(spark.table(t["songs"]), songs.withColumn("_o", first),
+                              ["song_id"], F.col("_o"))
+        artists = insert_ignore(spark.table(t["artists"]), artists.withColumn("_o", first),
+                                ["artist_id"], F.col("_o"))
+        users = upsert_columns(spark.table(t["users"]),
+                               dims.user_plays_in_arrival_order(events, arrivals), ["user_id"],
+                               ["first_name", "last_name", "gender"], ["level"],
+                               ARRIVAL_ORDER_FULL).select(*dims.USER_COLUMNS)
+        times = insert_ignore(spark.table(t["time"]), times.withColumn("_o", first),
+                              ["start_time"], F.col("_o"))
+        start = (spark.table(t["songplays"]).agg(F.max("songplay_id")).first()[0] or 0) + 1
+    load_replace(spark, songs, t["songs"], ROWWISE_STAR["songs"])
+    load_replace(spark, artists, t["artists"], ROWWISE_STAR["artists"])
+    load_replace(spark, users, t["users"], ROWWISE_STAR["users"])
+    load_replace(spark, times, t["time"], ROWWISE_STAR["time"])
+    fact = facts.build_songplays_rowwise(events, records, arrivals, start=start)
     load_append(spark, fact, t["songplays"], ROWWISE_STAR["songplays"])
     return spark.table(t["songplays"])
 
