@@ -34,6 +34,8 @@ def parse(argv=None) -> argparse.Namespace:
     star.add_argument("--location", help="folder of the namespace, when it is created")
     star.add_argument("--output", help="output folder (lake profile)")
     star.add_argument("--run-date", help="stage only this day's log files (staged profile)")
+    star.add_argument("--no-reset", action="store_true",
+                      help="merge into the stored tables instead of recreating them (row-wise)")
     serving = sub.add_parser("serving", help="build the serving tables from CSV exports")
     serving.add_argument("--csv", required=True)
     serving.add_argument("--output", required=True)
@@ -70,7 +72,8 @@ def main(argv=None) -> None:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
         if args.profile == "rowwise":
             jobs.build_star_rowwise(spark, args.songs, args.logs,
-                                    spark.read.parquet(args.arrivals), namespace)
+                                    spark.read.parquet(args.arrivals), namespace,
+                                    reset=not args.no_reset)
         elif args.profile == "warehouse":
             jobs.build_star_warehouse(spark, args.songs, args.logs, namespace)
         else:
