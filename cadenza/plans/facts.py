@@ -71,6 +71,23 @@ def build_songplays_staged(events: DataFrame, records: DataFrame) -> DataFrame:
                          *FACT_VALUES)
 
 
+def build_songplays_from_staging(events: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The staged fact from staged log rows (lower-case names, whole-second ``length``) and a
+    catalogue in keyed form (:func:`cadenza.operators.matching.keyed_catalogue`): every play
+    once per whole-second match or once unmatched, keyed by MD5 of session and time. The join
+    keys are the catalogue's own columns, so a catalogue stored bucketed by them is not
+    shuffled; the same builder serves batch loads and the incremental stream."""
+    cond = ((F.col("song") == F.col("match_title")) & (F.col("artist") == F.col("match_artist"))
+            & (F.col("length") == F.col("match_seconds")))
+    matched = plays(events).join(catalogue, cond, "left")
+    values = matched.select(tf.epoch_seconds("ts").alias("start_time"),
+                            F.col("userid").alias("user_id"), "level", "song_id", "artist_id",
+                            F.col("sessionid").alias("session_id"), "location",
+                            F.col("useragent").alias("user_agent"))
+    return values.select(kf.play_hash_key("session_id", "start_time").alias("songplay_id"),
+                         *FACT_VALUES)
+
+
 def build_songplays_warehouse(events: DataFrame, records: DataFrame, start: int = 0) -> DataFrame:
     """Warehouse fact: matched plays only (whole-second triple, inner), distinct over the
     eight values, then numbered densely from ``start``."""

@@ -24,6 +24,7 @@ from cadenza.functions import time as tf
 from cadenza.operators.conform import conform
 from cadenza.operators.dedup import distinct_rows, last_per_key
 from cadenza.operators.merge import insert_ignore, upsert_columns
+from cadenza.operators.matching import keyed_catalogue
 from cadenza.operators.ordering import ARRIVAL_ORDER_FULL
 from cadenza.operators.filters import has_artist, plays
 from cadenza.operators.sequence import dense_sequence
@@ -250,7 +251,7 @@ def build_star_staged(spark: SparkSession, song_root: str, log_root: str, rules:
     else:
         events = staging.stage_log_events(spark, log_root, t["staging_events"])
     songs = staging.stage_song_files(spark, song_root, t["staging_songs"])
-    fact = staged_fact(events, songs)
+    fact = facts.build_songplays_from_staging(events, keyed_catalogue(songs))
     load_append(spark, fact, t["songplays"], STAGED_STAR["songplays"])
     p = plays(events)
     load_replace(spark, distinct_rows(p.select(
@@ -269,22 +270,6 @@ def build_star_staged(spark: SparkSession, song_root: str, log_root: str, rules:
     return spark.table(t["songplays"])
 
 
-def staged_fact(events: DataFrame, songs: DataFrame) -> DataFrame:
-    """The staged fact from the staging tables: every play once per whole-second match or
-    once unmatched, keyed by MD5 of session and second-precision time."""
-    p = plays(events)
-    matched = p.join(songs.select(F.col("title").alias("_t"), F.col("artist_name").alias("_a"),
-                                  F.col("duration").alias("_d"), "song_id", "artist_id"),
-                     (F.col("song") == F.col("_t")) & (F.col("artist") == F.col("_a"))
-                     & (F.col("length") == F.col("_d")), "left")
-    values = matched.select(tf.epoch_seconds("ts").alias("start_time"),
-                            F.col("userid").alias("user_id"), "level", "song_id", "artist_id",
-                            F.col("sessionid").alias("session_id"), "location",
-                            F.col("useragent").alias("user_agent"))
-    return values.select(kf.play_hash_key("session_id", "start_time").alias("songplay_id"),
-                         *facts.FACT_VALUES)
-
-
 # ---------------------------------------------------------------- serving
 
 def build_serving_tables(spark: SparkSession, csv_root: str, output_root: str,

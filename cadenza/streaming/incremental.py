@@ -16,12 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cadenza.functions import keys as kf
-from cadenza.functions import time as tf
 from cadenza.operators.conform import conform
-from cadenza.operators.filters import plays
 from cadenza.operators.matching import MATCH_KEY, keyed_catalogue
-from cadenza.plans.facts import FACT_VALUES
+from cadenza.plans.facts import build_songplays_from_staging
 from cadenza.session import configure
 from cadenza.specs import STAGING_EVENTS
 
@@ -56,22 +53,6 @@ def store_catalogue(records: DataFrame, table: str, buckets: int = 64) -> DataFr
     return records.sparkSession.table(table)
 
 
-def staged_fact_stream(events: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The staged fact of a stream of staged log lines, against a static catalogue in
-    :func:`keyed_catalogue` form: every play once per whole-second match or once unmatched,
-    keyed by MD5 of session and time. The join keys are the catalogue's stored key columns,
-    so a catalogue kept by :func:`store_catalogue` is not shuffled."""
-    cond = ((F.col("song") == F.col("match_title")) & (F.col("artist") == F.col("match_artist"))
-            & (F.col("length") == F.col("match_seconds")))
-    matched = plays(events).join(catalogue, cond, "left")
-    values = matched.select(tf.epoch_seconds("ts").alias("start_time"),
-                            F.col("userid").alias("user_id"), "level", "song_id", "artist_id",
-                            F.col("sessionid").alias("session_id"), "location",
-                            F.col("useragent").alias("user_agent"))
-    return values.select(kf.play_hash_key("session_id", "start_time").alias("songplay_id"),
-                         *FACT_VALUES)
-
-
 def start_incremental_load(spark: SparkSession, inbox: str, records: DataFrame, output: str,
                            checkpoint: str, files_per_batch: int | None = None,
                            available_now: bool = True, keyed: bool = False) -> StreamingQuery:
@@ -80,7 +61,7 @@ def start_incremental_load(spark: SparkSession, inbox: str, records: DataFrame,
     is the raw catalogue, or with ``keyed`` a catalogue table stored by
     :func:`store_catalogue`."""
     catalogue = records if keyed else keyed_catalogue(records)
-    fact = staged_fact_stream(landed_events(spark, inbox, files_per_batch), catalogue)
+    fact = build_songplays_from_staging(landed_events(spark, inbox, files_per_batch), catalogue)
     writer = (fact.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
