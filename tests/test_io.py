@@ -187,3 +187,23 @@ def test_quoted_line_breaks_round_trip_with_multiline(spark):
     fsink.write_csv_quoted(full, path)
     back = read_extract_csv(spark, path, multiline=True).collect()
     assert [r["artist"] for r in back] == ["two\r\nlines"]   # the break is written as CRLF
+
+
+def test_line_positions_across_many_splits(spark):
+    root = scratch()
+    # Made-up CSV files big enough to be cut into several splits at a 1 KB split size.
+    for f in range(3):
+        write_lines(f"{root}/f{f}.csv",
+                    [",".join(["h"] * 17)] + [",".join([f"r{f}-{i}"] + [str(i)] * 16)
+                                              for i in range(300)], end="\r\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        scanned = fsrc.read_event_csv(spark, root, with_order=True)
+        assert scanned.rdd.getNumPartitions() > 10
+        rows = fsrc.line_positions(scanned, "line").select("_file", "artist", "line").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    for f in range(3):
+        mine = sorted((r["line"], r["artist"]) for r in rows if r["_file"].endswith(f"f{f}.csv"))
+        assert mine == [(i, f"r{f}-{i}") for i in range(300)]
