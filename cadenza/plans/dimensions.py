@@ -15,6 +15,7 @@ from cadenza.functions import time as tf
 from cadenza.operators.dedup import distinct_rows, first_per_key, first_record_per_file
 from cadenza.operators.filters import key_present, listener_plays, plays
 from cadenza.operators.matching import whole_seconds
+from cadenza.operators.merge import insert_ignore, upsert_columns
 from cadenza.operators.ordering import ARRIVAL_ORDER_FULL, arrival_key, with_arrival
 from cadenza.sources import tables
 
@@ -105,6 +106,16 @@ def build_artists_distinct_warehouse(records: DataFrame) -> DataFrame:
                          whole_seconds(F.col("longitude"), 10).alias("longitude"))
 
 
+def merge_songs(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """Merge a batch of raw song records into the row-wise songs table: each file's first
+    record with a song_id, a stored song winning, otherwise the batch's first record in
+    file_path order. Merging the same batch again changes nothing."""
+    batch = key_present(first_record_per_file(records), "song_id").select(
+        "song_id", "title", "artist_id", "year",
+        F.col("duration").cast("decimal(18,5)").alias("duration"), "file_path")
+    return insert_ignore(stored, batch, ["song_id"], F.col("file_path"))
+
+
 # ---------------------------------------------------------------- users
 
 def build_users_distinct(events: DataFrame) -> DataFrame:
@@ -135,6 +146,16 @@ def build_users_upserted(events: DataFrame, arrivals: DataFrame) -> DataFrame:
                          "level")
 
 
+def merge_users(stored: DataFrame, events: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Merge newer log rows into the row-wise users table: name and gender keep their first
+    stored value, level takes the value of the listener's last play in arrival order (even
+    NULL). Merging the same rows again changes nothing."""
+    merged = upsert_columns(stored, user_plays_in_arrival_order(events, arrivals), ["user_id"],
+                            ["first_name", "last_name", "gender"], ["level"],
+                            ARRIVAL_ORDER_FULL)
+    return merged.select(*USER_COLUMNS)
+
+
 def user_plays_in_arrival_order(events: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Listener plays with user columns and the arrival order columns, for user merges."""
     p = with_arrival(listener_plays(events), arrivals)

@@ -19,14 +19,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.functions import keys as kf
 from cadenza.functions import time as tf
 from cadenza.operators.conform import conform
 from cadenza.operators.dedup import distinct_rows, last_per_key
-from cadenza.operators.merge import insert_ignore, upsert_columns
-from cadenza.operators.matching import keyed_catalogue
-from cadenza.operators.ordering import ARRIVAL_ORDER_FULL
 from cadenza.operators.filters import has_artist, plays
+from cadenza.operators.matching import keyed_catalogue
+from cadenza.operators.merge import insert_ignore
 from cadenza.operators.sequence import dense_sequence
 from cadenza.plans import dimensions as dims
 from cadenza.plans import facts
@@ -108,10 +106,7 @@ def build_star_rowwise(spark: SparkSession, song_root: str, log_root: str,
                               ["song_id"], F.col("_o"))
         artists = insert_ignore(spark.table(t["artists"]), artists.withColumn("_o", first),
                                 ["artist_id"], F.col("_o"))
-        users = upsert_columns(spark.table(t["users"]),
-                               dims.user_plays_in_arrival_order(events, arrivals), ["user_id"],
-                               ["first_name", "last_name", "gender"], ["level"],
-                               ARRIVAL_ORDER_FULL).select(*dims.USER_COLUMNS)
+        users = dims.merge_users(spark.table(t["users"]), events, arrivals)
         times = insert_ignore(spark.table(t["time"]), times.withColumn("_o", first),
                               ["start_time"], F.col("_o"))
         start = (spark.table(t["songplays"]).agg(F.max("songplay_id")).first()[0] or 0) + 1
