@@ -7,7 +7,8 @@ from readers. Files are taken oldest first by modification time (their landing t
 batch is joined to the static catalogue as in the staged profile's fact.
 
 The job keeps no state beyond its file log: plays are not rematched when the catalogue changes
-later, and a late file is simply appended when it lands.
+later, and a late file is simply appended when it lands. Files must land whole: write them
+elsewhere and move them into the inbox, so a batch never reads a file that is still growing.
 """
 
 from __future__ import annotations
