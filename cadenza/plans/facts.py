@@ -202,7 +202,7 @@ def song_triple_lookup(spark: SparkSession, folder: str) -> DataFrame:
     smallest (song, artist, length) among plays that the first-seen catalogue matches."""
     events = tables.play_log(spark, folder)
     cat = first_seen_catalogue(tables.song_records(spark, folder))
-    matched = build_plays_first_match(events, tables.song_records(spark, folder))
+    matched = match_first(plays(events), cat)
     probe = (matched.where(F.col("song_id").isNotNull())
              .agg(F.min(F.struct("song", "artist", "length")).alias("t")).first())
     if probe is None or probe["t"] is None:
