@@ -29,8 +29,12 @@ def dense_sequence(df: DataFrame, order: Sequence[Column | str], start: int = 1,
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c) if isinstance(c, str) else c for c in order]
+    # Rows equal in the whole order are interchangeable; a random last key spreads a large
+    # group of such copies over several range partitions instead of one task.
+    spread = df.withColumn("_tie", F.rand(seed=17))
+    order = order + [F.col("_tie")]
     shared_root(spark)
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = (spread.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_pos", F.monotonically_increasing_id())
               .checkpoint(eager=True))
     part = F.shiftright(F.col("_pos"), _LOCAL_BITS)

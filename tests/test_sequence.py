@@ -24,3 +24,14 @@ def test_dense_sequence_start_zero_and_empty(spark):
     assert ids == list(range(10))
     empty = spark.createDataFrame([], "k int")
     assert dense_sequence(empty, ["k"]).count() == 0
+
+
+def test_identical_copies_spread_over_partitions(spark):
+    # A third of the rows are copies of one row; they must not all land in one range.
+    df = spark.range(3000).selectExpr("IF(id % 3 = 0, 0, id) AS k")
+    out = dense_sequence(df, ["k"], start=1, name="n", partitions=6)
+    assert sorted(r["n"] for r in out.collect()) == list(range(1, 3001))
+    copies = out.where("k = 0").select("n").collect()
+    assert sorted(r["n"] for r in copies) == list(range(1, 1001))
+    per_task = out.withColumn("p", F.spark_partition_id()).groupBy("p").count().collect()
+    assert max(r["count"] for r in per_task) < 1000
