@@ -207,3 +207,37 @@ def test_line_positions_across_many_splits(spark):
     for f in range(3):
         mine = sorted((r["line"], r["artist"]) for r in rows if r["_file"].endswith(f"f{f}.csv"))
         assert mine == [(i, f"r{f}-{i}") for i in range(300)]
+
+
+def test_templated_slices_in_other_formats(spark):
+    from cadenza.plans.staging import LOG_JSON_PATHS
+    from cadenza.specs import STAGING_CSV_EVENTS, WAREHOUSE_STAGING_EVENTS
+
+    root = scratch()
+    header = ",".join(["artist", "auth", "firstName", "gender", "itemInSession", "lastName",
+                       "length", "level", "location", "method", "page", "registration",
+                       "sessionId", "song", "status", "ts", "userId"])
+    line = "A,Logged In,Ann,F,0,Lee,1.5,free,X,PUT,NextSong,1.0,5,S,200,1764559092360,7"
+    # Made-up export files for the test: one on the run date, one on the day after.
+    write_lines(f"{root}/event_data/2025-12-31-events-000.csv", [header, line, line], "\r\n")
+    write_lines(f"{root}/event_data/2026-01-01-events-000.csv", [header, line], "\r\n")
+    csv_rows = fsrc.stage_templated(spark, root, "event_data/{date}-events",
+                                    fsrc.date_context("2025-12-31"), STAGING_CSV_EVENTS,
+                                    file_format="csv").collect()
+    assert len(csv_rows) == 2 and csv_rows[0]["length"] == Decimal("2")
+
+    write_lines(f"{root}/log_data/2025/12/2025-12-31-events-000-00.json",
+                [json.dumps({"artist": "A", "userId": "", "ts": 5, "length": 1.5})])
+    spec = TableSpec("events", ", ".join(WAREHOUSE_STAGING_EVENTS.ddl.split(", ")[1:]))
+    path_rows = fsrc.stage_templated(spark, root, "log_data/{year}/{month}/{date}-events",
+                                     fsrc.date_context("2025-12-31"), spec,
+                                     file_format="jsonpaths", json_paths=LOG_JSON_PATHS).collect()
+    assert [(r["artist"], r["userId"], r["ts"], r["length"]) for r in path_rows] == [
+        ("A", None, 5, "1.5")]
+
+
+def test_position_append_refuses_wrong_width(spark):
+    namespace = new_namespace(spark, "w")
+    reset_tables(spark, namespace, {"t": TableSpec("t", "a int, b string")})
+    with pytest.raises(ValueError):
+        load_append(spark, spark.createDataFrame([(1,)], "a int"), f"{namespace}.t")
