@@ -35,3 +35,13 @@ def test_no_python_or_cartesian(spark, build):
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                 "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+def test_fact_runs_in_whole_stage_code(spark):
+    df = f.songplays_staged(spark, os.path.join(data_root(), "sf0.001"))
+    df.collect()
+    plan = plan_of(df)
+    assert "isFinalPlan=true" in plan
+    codegen = [line for line in plan.splitlines() if "*(" in line]
+    assert any("Project" in line for line in codegen)
+    assert any("HashJoin" in line for line in codegen)
