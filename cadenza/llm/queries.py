@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm.batches import table
+from cadenza.llm.mixing import allot_words
 from cadenza.llm.packing import pack_documents
 from cadenza.llm.repetition import judge_repetition
 from cadenza.llm.token_counts import count_tokens
@@ -67,3 +68,9 @@ def token_totals(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
     return count_tokens(docs, tokenizer_file("byte_bpe_50k.json"), drop_text=True).select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go into a mix of all sources by weight."""
+    return allot_words(table(spark, folder, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken")
