@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cadenza.llm.batches import table
 from cadenza.llm.mixing import allot_words
+from cadenza.llm.near_dups import near_copies
 from cadenza.llm.packing import pack_documents
 from cadenza.llm.repetition import judge_repetition
 from cadenza.llm.token_counts import count_tokens
@@ -74,3 +75,8 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document go into a mix of all sources by weight."""
     return allot_words(table(spark, folder, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken")
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their three-word shingles."""
+    return near_copies(table(spark, folder, "documents"), shingle_words=3, percent=85)
