@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cadenza.session import configure
+from cadenza.session import configure, work_folder
 from cadenza.sources.tables import read_table
 
 # Rows in an Arrow batch; with it a batch of average documents stays at a few MB. Spark also closes
@@ -57,3 +57,10 @@ def with_batch_columns(df: DataFrame, column: str, schema: str,
                 columns + [pa.array(made[n]) for n in new.names], names=names + new.names)
 
     return kept.mapInArrow(apply, out)
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared work folder and read again, so later steps do not repeat it."""
+    path = f"{work_folder(df.sparkSession, label)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

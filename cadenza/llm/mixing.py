@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cadenza.llm.batches import stored
 from cadenza.llm.packing import word_count
 
 WEIGHTS = (5.0, 2.0, 1.0)  # of the sources in code point order, repeating
@@ -136,9 +137,9 @@ def allot_words(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int
     is that of the weights' entries and is held on the driver.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"),
-                       word_count().cast("long").alias("size"),
-                       F.xxhash64("doc_id", "text").alias("key"))
+    rows = stored(docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"),
+                              word_count().cast("long").alias("size"),
+                              F.xxhash64("doc_id", "text").alias("key")), "mix")
     sources = [Source(r.source, r.size, -(-r.size // BLOCK_WORDS))
                for r in rows.groupBy("source").agg(F.sum("size").alias("size")).collect()]
     set_targets(sources, weights, MOST_PASSES)
@@ -154,7 +155,8 @@ def allot_words(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, seed: int
     begin = F.greatest(start, block * BLOCK_WORDS)
     taken = (draw_slots(spark, sources, seed).groupBy("source_no", "block")
              .agg(F.count("*").alias("times")))
-    return (pieces.join(taken, ["source_no", "block"], "left")
+    # Spark takes the slots for a small table, as they are made from a few rows; they grow with docs.
+    return (pieces.join(taken.hint("merge"), ["source_no", "block"], "left")
             .withColumn("passage", F.when(F.col("times") > 0, F.struct(
                 (begin - start).alias("first"),
                 (F.least(start + size, (block + 1) * BLOCK_WORDS) - begin).alias("length"), "times")))
