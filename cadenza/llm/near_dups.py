@@ -218,3 +218,13 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     return made.join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),
         F.col("doc_id").eqNullSafe(component).alias("kept"))
+
+
+def without_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each group of near copies: the one with the smallest doc_id.
+
+    Of rows that share a doc_id one stays; rows without a doc_id all stay. All columns are kept.
+    """
+    kept = near_copies(docs, shingle_words, percent).where("kept AND doc_id IS NOT NULL").select("doc_id")
+    return (docs.join(stored(kept.distinct(), "kept"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+            .unionByName(docs.where("doc_id IS NULL")))

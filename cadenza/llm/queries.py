@@ -11,9 +11,11 @@ from cadenza.llm.batches import table
 from cadenza.llm.mixing import allot_words
 from cadenza.llm.near_dups import near_copies
 from cadenza.llm.packing import pack_documents
+from cadenza.llm.quality_model import QualityModel, fit_quality_model, score_quality
 from cadenza.llm.repetition import judge_repetition
 from cadenza.llm.token_counts import count_tokens
 from cadenza.llm.token_files import read_token_files, write_token_files
+from cadenza.llm.topk import top_products
 from cadenza.llm.url_filter import judge_urls
 from cadenza.session import work_folder
 
@@ -26,6 +28,7 @@ LISTED_ADDRESSES = (
 )
 END_ID = 1
 TOKEN_LIMIT = 512
+QUALITY_SCORE = 0.7
 
 
 def tokenizer_file(name: str) -> str:
@@ -80,3 +83,28 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles."""
     return near_copies(table(spark, folder, "documents"), shingle_words=3, percent=85)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    return top_products(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def held_out(doc_id: str = "doc_id") -> F.Column:
+    """Whether a document's label is kept for testing: a quarter of them, by checksum of the id."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
+
+
+def trained_quality_model(spark: SparkSession, folder: str, docs: DataFrame) -> QualityModel:
+    """A model of ``docs`` and the stored quality labels that are not held out."""
+    labels = table(spark, folder, "labels").where(~held_out()).select(
+        "doc_id", F.col("quality").alias("label"))
+    return fit_quality_model(docs, labels)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, and whether its label was held out of training."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    scored = score_quality(docs, trained_quality_model(spark, folder, docs), drop_text=True)
+    return scored.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= QUALITY_SCORE).cast("int").alias("predicted"))
