@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,12 +28,16 @@ from cadenza.llm.token_counts import byte_characters
 SAMPLE_DOCUMENTS = 1000  # for the dictionary: those with the smallest hashes of their text
 DICTIONARY_BYTES = 64 << 10
 CHUNK_BYTES = 1 << 20
-TABLE_SIZE = 600_000  # words in a worker's table before it is emptied
+TABLE_SIZE = 900_000  # words in a worker's table before it is emptied
 
 CHUNKS = ("part int, chunk int, part_start long, n_tokens long, dictionary_hash string, "
           "doc_ids binary, offsets binary, frames binary")
 
 
+def _serialized(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordEncoder:
     """Encodes texts word by word, for vocabularies whose tokens never hold white space.
 
@@ -40,7 +45,7 @@ class WordEncoder:
     them skip the library's normalizing if a test at the start finds that this makes no difference.
     """
 
-    PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([.,!?;:|]*)")
+    PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([!-&(-/:;=-@\\[-`{-~]*)")
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
@@ -52,14 +57,13 @@ class WordEncoder:
                          for w in ("Straße.", "ÉTÉ,", "WORD!!", "niño|"))
 
     def _library(self, word: str) -> bytes:
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        return _serialized(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
     def _piece(self, piece: str) -> bytes:
         if piece not in self.pieces:
             mapped = piece if piece.isascii() else "".join(
                 self.characters[b] for b in piece.encode())
-            ids = [t.id for t in self.model.tokenize(mapped)]
-            self.pieces[piece] = np.array(ids, "<u4").tobytes()
+            self.pieces[piece] = _serialized([t.id for t in self.model.tokenize(mapped)])
         return self.pieces[piece]
 
     def _plain_word(self, word: str) -> bytes | None:
@@ -72,9 +76,10 @@ class WordEncoder:
         if len(self.words) > TABLE_SIZE:
             self.words.clear()
             self.pieces = {"": b""}
+        plain = self._plain_word if self.plain else self._library
         for word in set().union(*split) - self.words.keys():
             text = word.decode()
-            self.words[word] = (self._plain_word(text) if self.plain else None) or self._library(text)
+            self.words[word] = plain(text) or self._library(text)
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
@@ -180,7 +185,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     raise ValueError("these documents were compressed with another dictionary")
                 yield documents(row.doc_ids, row.offsets, row.frames, shared.value, row.start)
 
-    return (chunks.join(parts, "part")
+    return (chunks.join(F.broadcast(parts), "part")
             .select("dictionary_hash", "doc_ids", "offsets", "frames",
                     (F.col("part_start") + F.col("before")).alias("start"))
             .mapInPandas(unpack, "doc_id long, start long, ids binary"))
