@@ -12,11 +12,10 @@ from pyspark.sql.types import StructType
 from cadenza.session import configure, work_folder
 from cadenza.sources.tables import read_table
 
-# Rows in an Arrow batch; with it a batch of average documents stays at a few MB. Spark also closes
-# a batch early once its bytes pass spark.sql.execution.arrow.maxBytesPerBatch.
+# Bounds of an Arrow batch. Numpy's arrays take up to a hundred times the bytes of a batch's texts.
 BATCH_SETTINGS = {
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(16 << 20),
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
 }
 
 

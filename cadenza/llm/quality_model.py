@@ -64,7 +64,7 @@ def context_sums(docs: DataFrame, text: str = "text") -> np.ndarray:
                 same = texts[step:] == texts[:-step]
                 a, b = tokens[:-step][same], tokens[step:][same]
                 for own, other in ((a, b), (b, a)):
-                    order = np.argsort(own, kind="stable")
+                    order = np.argsort(own.astype(np.uint16), kind="stable")  # sorts by digits
                     for part in range(0, len(order), 1 << 18):
                         rows = order[part:part + (1 << 18)]
                         starts = np.flatnonzero(np.diff(own[rows], prepend=-1))
