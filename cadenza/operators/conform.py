@@ -58,8 +58,10 @@ def convert(value: Column, source: T.DataType, target: T.DataType,
         value = F.nullif(value, F.lit(""))
         if exponent_text and isinstance(target, (T.IntegerType, T.LongType, T.ShortType)):
             plain = value.rlike(r"^[+-]?[0-9]+$")
-            return F.when(plain, value.cast(target)).otherwise(
-                value.cast(T.DecimalType(38, 0)).cast(target))
+            number = value.cast(T.DecimalType(38, 10))
+            # A fraction goes through the plain cast, which refuses it.
+            return F.when(~plain & (number == F.floor(number)), number.cast(target)).otherwise(
+                value.cast(target))
     return value.cast(target)
 
 

@@ -235,6 +235,8 @@ def build_star_staged(spark: SparkSession, song_root: str, log_root: str, rules:
     unknown input format fails before any table changes."""
     if file_format not in fsrc.FORMATS:
         raise ValueError(f"unknown file format {file_format!r}")
+    if not run_date and file_format != "json":
+        raise ValueError(f"staging {file_format!r} files needs a run date")
     if create:
         reset_tables(spark, namespace, {"staging_events": STAGING_EVENTS,
                                         "staging_songs": STAGING_SONGS, **STAGED_STAR},

@@ -53,8 +53,15 @@ def line_positions(scanned: DataFrame, name: str = "position") -> DataFrame:
 def relative_path(root: str) -> Column:
     """The scanned file's path relative to ``root`` (NULL for a file outside it)."""
     prefix = root.split("://", 1)[-1].removeprefix("file:").rstrip("/") + "/"
-    at = F.instr(F.col("_metadata.file_path"), F.lit(prefix))
-    return F.when(at > 0, F.substring(F.col("_metadata.file_path"), at + len(prefix), 1 << 30))
+    # Spark gives the path as a URI, with spaces and other characters encoded but "+" as it is.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    at = F.instr(path, F.lit(prefix))
+    return F.when(at > 0, F.substring(path, at + len(prefix), 1 << 30))
+
+
+def json_fields(line: str) -> Column:
+    """The line's keys and the text of their values; a line that is no JSON object fails the load."""
+    return F.from_json(F.col(line), "map<string,string>", {"mode": "FAILFAST"})
 
 
 def read_song_files(spark: SparkSession, root: str) -> DataFrame:
@@ -103,8 +110,8 @@ def json_text_fields(spark: SparkSession, path: str | Sequence[str],
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     lines = reader.text(path if isinstance(path, str) else list(path))
-    fields = F.from_json(F.col("value"), "map<string,string>")
-    return lines.select(F.transform_keys(fields, lambda k, v: F.lower(k)).alias("_f"))
+    lowered = F.transform_keys(json_fields("value"), lambda k, v: F.lower(k))
+    return lines.where(F.trim("value") != "").select(lowered.alias("_f"))
 
 
 def stage_json_auto(spark: SparkSession, path: str | Sequence[str], spec: TableSpec,
@@ -126,6 +133,7 @@ def stage_json_paths(spark: SparkSession, path: str | Sequence[str], json_paths:
     targets = [c for c in spec.columns if c != key]
     if len(targets) != len(json_paths):
         raise ValueError(f"{len(json_paths)} paths for {len(targets)} columns")
+    lines = lines.where(F.trim("value") != "").where(json_fields("value").isNotNull())
     texts = lines.select(*[F.get_json_object("value", p).alias(c)
                            for p, c in zip(json_paths, targets)])
     if key:

@@ -23,8 +23,8 @@ from cadenza.plans.facts import build_songplays_from_staging
 from cadenza.session import configure
 from cadenza.specs import STAGING_EVENTS
 
-# Keep the record of seen file names for ten years, so a re-landed file is always recognised.
-SEEN_FILES_AGE = "3650d"
+# Files older than the newest by this age would be skipped. A hundred years lets in any time since 1970.
+SEEN_FILES_AGE = "36500d"
 
 
 def landed_events(spark: SparkSession, inbox: str,
