@@ -34,6 +34,12 @@ def parse(argv=None) -> argparse.Namespace:
     star.add_argument("--location", help="folder of the namespace, when it is created")
     star.add_argument("--output", help="output folder (lake profile)")
     star.add_argument("--run-date", help="stage only this day's log files (staged profile)")
+    star.add_argument("--format", default="json", choices=["json", "jsonpaths", "csv"],
+                      help="format of the log files (staged profile)")
+    star.add_argument("--delimiter", default=",", help="field delimiter of CSV log files")
+    star.add_argument("--skip", type=int, default=1, help="header lines of each CSV log file")
+    star.add_argument("--repeat-shared-times", action="store_true",
+                      help="repeat each fact row per play sharing its start time (lake profile)")
     star.add_argument("--no-reset", action="store_true",
                       help="merge into the stored tables instead of recreating them (row-wise)")
     serving = sub.add_parser("serving", help="build the serving tables from CSV exports")
@@ -63,7 +69,8 @@ def main(argv=None) -> None:
         run_incremental_load(spark, args.inbox, records, args.output, args.checkpoint,
                              args.files_per_batch, keyed=bool(args.catalogue_table))
     elif args.profile == "lake":
-        jobs.build_star_lake(spark, args.songs, args.logs, args.output)
+        jobs.build_star_lake(spark, args.songs, args.logs, args.output,
+                             args.repeat_shared_times)
     else:
         namespace = args.namespace or "star"
         if args.location:
@@ -78,7 +85,8 @@ def main(argv=None) -> None:
             jobs.build_star_warehouse(spark, args.songs, args.logs, namespace)
         else:
             jobs.build_star_staged(spark, args.songs, args.logs, spark.read.parquet(args.rules),
-                                   namespace, run_date=args.run_date)
+                                   namespace, args.format, run_date=args.run_date,
+                                   delimiter=args.delimiter, skip=args.skip)
 
 
 if __name__ == "__main__":

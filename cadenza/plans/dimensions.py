@@ -16,7 +16,7 @@ from cadenza.operators.dedup import distinct_rows, first_per_key, first_record_p
 from cadenza.operators.filters import key_present, listener_plays, plays
 from cadenza.operators.matching import whole_seconds
 from cadenza.operators.merge import insert_ignore, upsert_columns
-from cadenza.operators.ordering import ARRIVAL_ORDER_FULL, arrival_key, with_arrival
+from cadenza.operators.ordering import ARRIVAL_ORDER, arrival_key, with_arrival
 from cadenza.sources import tables
 
 SONG_TUPLE = ["song_id", "title", "artist_id", "year", "duration"]
@@ -24,6 +24,7 @@ ARTIST_RENAMES = [("artist_id", "artist_id"), ("artist_name", "name"),
                   ("artist_location", "location"), ("artist_latitude", "latitude"),
                   ("artist_longitude", "longitude")]
 USER_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level"]
+USER_FIELDS = ["firstName", "lastName", "gender", "level"]
 
 
 def user_id(col: str = "userId"):
@@ -128,7 +129,7 @@ def build_users_latest(events: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Warehouse users: each listener's whole row from the play with the greatest ts; among
     plays tied on ts the later arrival wins."""
     p = with_arrival(listener_plays(events), arrivals).select(
-        *_user_columns(), arrival_key(prefix=["ts"]).alias("_order"))
+        *_user_columns(), arrival_key(USER_FIELDS, prefix=["ts"]).alias("_order"))
     latest = p.groupBy("user_id").agg(
         F.max_by(F.struct("first_name", "last_name", "gender", "level"), "_order").alias("_u"))
     return latest.select("user_id", *[F.col(f"_u.{c}").alias(c) for c in USER_COLUMNS[1:]])
@@ -138,7 +139,7 @@ def build_users_upserted(events: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Row-wise users: name and gender from the listener's first play in arrival order,
     level from the last one (even if that level is NULL)."""
     p = with_arrival(listener_plays(events), arrivals).select(
-        *_user_columns(), arrival_key().alias("_order"))
+        *_user_columns(), arrival_key(USER_FIELDS).alias("_order"))
     merged = p.groupBy("user_id").agg(
         F.min_by(F.struct("first_name", "last_name", "gender"), "_order").alias("_first"),
         F.max_by("level", "_order").alias("level"))
@@ -152,14 +153,14 @@ def merge_users(stored: DataFrame, events: DataFrame, arrivals: DataFrame) -> Da
     NULL). Merging the same rows again changes nothing."""
     merged = upsert_columns(stored, user_plays_in_arrival_order(events, arrivals), ["user_id"],
                             ["first_name", "last_name", "gender"], ["level"],
-                            ARRIVAL_ORDER_FULL)
+                            ARRIVAL_ORDER + USER_COLUMNS[1:])
     return merged.select(*USER_COLUMNS)
 
 
 def user_plays_in_arrival_order(events: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Listener plays with user columns and the arrival order columns, for user merges."""
     p = with_arrival(listener_plays(events), arrivals)
-    return p.select(*_user_columns(), *ARRIVAL_ORDER_FULL)
+    return p.select(*_user_columns(), *ARRIVAL_ORDER)
 
 
 # ---------------------------------------------------------------- time
@@ -380,9 +381,8 @@ SELECT DISTINCT CAST(NULLIF(userId, '') AS INT) AS user_id, firstName AS first_n
 FROM play_log WHERE page = 'NextSong'
 """
 
-ARRIVAL_COLUMNS = ["first_arrived", "log_file", "ts", "sessionId", "itemInSession", "artist",
-                   "auth", "firstName", "gender", "lastName", "length", "level", "location",
-                   "method", "page", "registration", "song", "status", "userAgent", "userId"]
+ARRIVAL_COLUMNS = ["first_arrived", "log_file", "ts", "sessionId", "itemInSession",
+                   "firstName", "lastName", "gender", "level"]
 FIRST_IN_ARRIVAL = ", ".join(f"{c} ASC NULLS FIRST" for c in ARRIVAL_COLUMNS)
 LAST_IN_ARRIVAL = ", ".join(f"{c} DESC NULLS LAST" for c in ARRIVAL_COLUMNS)
 

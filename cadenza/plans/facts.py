@@ -53,7 +53,12 @@ def build_songplays_rowwise(events: DataFrame, records: DataFrame, arrivals: Dat
                             start: int = 1) -> DataFrame:
     """Row-wise fact: one row per play, at most one matched song, millisecond time, and a
     serial key numbering plays from ``start`` in arrival order."""
-    matched = with_arrival(build_plays_first_match(events, records), arrivals)
+    return number_matched_plays(build_plays_first_match(events, records), arrivals, start)
+
+
+def number_matched_plays(matched: DataFrame, arrivals: DataFrame, start: int = 1) -> DataFrame:
+    """The row-wise fact of plays that carry the ids of their matched song."""
+    matched = with_arrival(matched, arrivals)
     # Only the arrival order and the fact's own columns go into the numbering (and so into its
     # checkpoint); plays equal in all of them are interchangeable in the result.
     slim = matched.select(*ARRIVAL_ORDER, *ROWWISE_TIEBREAK)
@@ -112,20 +117,22 @@ def build_plays_time_join(events: DataFrame) -> DataFrame:
 
 def build_songplays_lake(events: DataFrame, songs: DataFrame, artists: DataFrame,
                          time_rows: DataFrame | None = None,
-                         repeat_shared_times: bool = True) -> DataFrame:
-    """Lake fact: plays matched to songs by title and to artists by name, float-based time,
-    repeated once per play sharing the start_time, with calendar year and month.
+                         repeat_shared_times: bool = False) -> DataFrame:
+    """Lake fact: plays matched to songs by title and to artists by name, one row per match,
+    float-based time with its calendar year and month. Plays without a time are left out.
 
-    The repetition comes from joining a time table that holds one row per play; it grows with
-    the square of plays per 128-second slot. ``repeat_shared_times=False`` joins distinct
-    times instead, giving one row per match."""
+    ``repeat_shared_times`` joins the time table, which holds one row per play, so that a match
+    is repeated once per play sharing its start_time. That output grows with the square of
+    plays per 128-second slot."""
     matched = match_title_then_name(with_float32_time(events), songs, artists)
-    if time_rows is None:
-        time_rows = dims.build_time_per_play(events)
-    time_rows = time_rows.select("start_time", "year", "month")
-    if not repeat_shared_times:
-        time_rows = time_rows.distinct()
-    fanned = join_time_fanout(matched, time_rows, ["year", "month"])
+    if repeat_shared_times:
+        if time_rows is None:
+            time_rows = dims.build_time_per_play(events)
+        fanned = join_time_fanout(matched, time_rows.select("start_time", "year", "month"),
+                                  ["year", "month"])
+    else:
+        fanned = matched.where(F.col("start_time").isNotNull()).withColumns(
+            {"year": F.year("start_time"), "month": F.month("start_time")})
     return fanned.select(
         kf.unique_key().alias("songplay_id"), "start_time", F.col("userId").alias("user_id"),
         "level", "song_id", "artist_id", F.col("sessionId").cast("bigint").alias("sessionId"),
@@ -159,10 +166,18 @@ def songplays_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def songplays_lake(spark: SparkSession, folder: str) -> DataFrame:
-    """Lake fact: title-then-name matches with float time, year and month."""
+    """Lake fact joined to the per-play time table: a match repeats for each play sharing its
+    start time."""
     events = tables.play_log(spark, folder)
     records = tables.song_records(spark, folder)
     return build_songplays_lake(events, dims.build_songs_distinct(records),
+                                dims.build_artists_distinct(records), repeat_shared_times=True)
+
+
+def songplays_lake_single(spark: SparkSession, folder: str) -> DataFrame:
+    """Lake fact with one row per match, for use at any size."""
+    records = tables.song_records(spark, folder)
+    return build_songplays_lake(tables.play_log(spark, folder), dims.build_songs_distinct(records),
                                 dims.build_artists_distinct(records))
 
 
@@ -381,6 +396,21 @@ SELECT start_time, CAST(hour(start_time) AS INT) AS hour, CAST(day(start_time) A
 FROM f
 """
 
+# Without songplay_id, whose values are open.
+SONGPLAYS_LAKE_SINGLE_VALUES_SQL = f"""
+WITH songs AS (SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_records),
+artists AS (SELECT DISTINCT artist_id, artist_name AS name, artist_location,
+                   artist_latitude, artist_longitude FROM song_records),
+m AS (
+  SELECT p.*, {dims.FLOAT32_TIME_EXPR} AS start_time, s.song_id, a.artist_id
+  FROM ({PLAYS_SQL}) p JOIN songs s ON s.title = p.song JOIN artists a ON a.name = p.artist
+  WHERE p.ts IS NOT NULL)
+SELECT start_time, userId AS user_id, level, song_id, artist_id,
+       CAST(sessionId AS BIGINT) AS sessionId, location, userAgent AS user_agent,
+       CAST(year(start_time) AS INT) AS year, CAST(month(start_time) AS INT) AS month
+FROM m
+"""
+
 SONGPLAYS_LAKE_VALUES_SQL = f"""
 WITH p AS (SELECT *, {dims.FLOAT32_TIME_EXPR} AS start_time FROM play_log
            WHERE page = 'NextSong'),

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from cadenza.functions import time as tf
 from cadenza.operators.conform import conform
-from cadenza.operators.dedup import distinct_rows, last_per_key
+from cadenza.operators.dedup import distinct_rows, first_record_per_file, last_per_key
 from cadenza.operators.filters import has_artist, plays
-from cadenza.operators.matching import keyed_catalogue
+from cadenza.operators.matching import catalogue, keyed_catalogue, match_first
 from cadenza.operators.merge import insert_ignore
 from cadenza.operators.sequence import dense_sequence
 from cadenza.plans import dimensions as dims
@@ -65,7 +65,8 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
 def read_log_files(spark: SparkSession, log_root: str) -> DataFrame:
     """Every JSON log file under ``log_root`` with the log schema and its relative path."""
     configure(spark)
-    df = (spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true")
+    df = (spark.read.schema(LOG_SCHEMA).option("mode", "FAILFAST")
+          .option("recursiveFileLookup", "true")
           .option("pathGlobFilter", "*.json").json(log_root))
     return df.select(fsrc.relative_path(log_root).alias("log_file"), *LOG_SCHEMA.fieldNames())
 
@@ -96,8 +97,10 @@ def build_star_rowwise(spark: SparkSession, song_root: str, log_root: str,
     events = materialize(read_log_files(spark, log_root),
                          namespace_folder(spark, namespace, "raw_events"))
     first = F.lit(0)
-    songs = dims.build_songs_first_seen(records)
-    artists = dims.build_artists_first_seen(records)
+    firsts = materialize(first_record_per_file(records),
+                         namespace_folder(spark, namespace, "first_records"))
+    songs = dims.build_songs_first_seen(records, firsts)
+    artists = dims.build_artists_first_seen(records, firsts)
     users = dims.build_users_upserted(events, arrivals)
     times = dims.build_time_unique(events)
     start = 1
@@ -114,7 +117,9 @@ def build_star_rowwise(spark: SparkSession, song_root: str, log_root: str,
     load_replace(spark, artists, t["artists"], ROWWISE_STAR["artists"])
     load_replace(spark, users, t["users"], ROWWISE_STAR["users"])
     load_replace(spark, times, t["time"], ROWWISE_STAR["time"])
-    fact = facts.build_songplays_rowwise(events, records, arrivals, start=start)
+    # Plays are matched with all stored songs, so a later load finds those of earlier ones.
+    known = catalogue(spark.table(t["songs"]), spark.table(t["artists"]))
+    fact = facts.number_matched_plays(match_first(plays(events), known), arrivals, start)
     load_append(spark, fact, t["songplays"], ROWWISE_STAR["songplays"])
     return spark.table(t["songplays"])
 
@@ -122,7 +127,8 @@ def build_star_rowwise(spark: SparkSession, song_root: str, log_root: str,
 def _with_record_numbers(spark: SparkSession, song_root: str, path: str) -> DataFrame:
     """Song records with their position inside their file (0 for the first line), parsed once
     and kept as Parquet under ``path``."""
-    df = (spark.read.schema(fsrc.SONG_SCHEMA).option("recursiveFileLookup", "true")
+    df = (spark.read.schema(fsrc.SONG_SCHEMA).option("mode", "FAILFAST")
+          .option("recursiveFileLookup", "true")
           .option("pathGlobFilter", "*.json").json(song_root))
     scanned = materialize(df.select(*fsrc.SONG_SCHEMA.fieldNames(),
                                     fsrc.relative_path(song_root).alias("file_path"),
@@ -200,55 +206,63 @@ class LakeLayout:
 
 
 def build_star_lake(spark: SparkSession, song_root: str, log_root: str,
-                    output_root: str, repeat_shared_times: bool = True) -> DataFrame:
+                    output_root: str, repeat_shared_times: bool = False) -> DataFrame:
     """Read song and log JSON with inferred types and write the lake's Parquet datasets:
     songs by year and artist_id, artists and users unpartitioned, time and songplays by year
     and month; every write replaces the dataset. Returns songplays read back by its root.
-    ``repeat_shared_times=False`` keeps one fact row per match (see build_songplays_lake)."""
+    ``repeat_shared_times`` repeats fact rows (see build_songplays_lake). Each raw input is
+    parsed once and kept as Parquet in a work folder."""
     out = LakeLayout(output_root)
-    song_data = fsrc.with_expected_columns(
-        fsrc.read_json_tree_inferred(spark, song_root, "song_data", 3), fsrc.SONG_SCHEMA)
-    log_data = fsrc.with_expected_columns(fsrc.read_json_inferred(
-        spark, f"{log_root.rstrip('/')}/log_data/*/*/*.json"), LOG_SCHEMA)
-    fsink.write_partitioned(dims.build_songs_distinct(song_data), out.path("songs"),
-                            ["year", "artist_id"], spread="hash")
-    fsink.write_parquet(dims.build_artists_distinct(song_data), out.path("artists"))
+    parsed = work_folder(spark, "lake_input")
+    song_data = materialize(fsrc.with_expected_columns(
+        fsrc.read_json_tree_inferred(spark, song_root, "song_data", 3),
+        fsrc.SONG_SCHEMA).select(*fsrc.SONG_SCHEMA.fieldNames()), f"{parsed}/songs")
+    log_data = materialize(fsrc.with_expected_columns(fsrc.read_json_inferred(
+        spark, f"{log_root.rstrip('/')}/log_data/*/*/*.json"),
+        LOG_SCHEMA).select(*LOG_SCHEMA.fieldNames()), f"{parsed}/events")
+    song_rows = dims.build_songs_distinct(song_data)
+    artist_rows = dims.build_artists_distinct(song_data)
+    fsink.write_partitioned(song_rows, out.path("songs"), ["year", "artist_id"], spread="hash")
+    fsink.write_parquet(artist_rows, out.path("artists"))
     fsink.write_parquet(dims.build_users_distinct(log_data), out.path("users"))
     time_rows = dims.build_time_per_play(log_data)
     fsink.write_partitioned(time_rows, out.path("time"), ["year", "month"])
-    songs = fsrc.read_parquet(spark, out.path("songs"))
-    artists = fsrc.read_parquet(spark, out.path("artists"))
+    songs = fsrc.read_parquet(spark, out.path("songs"), schema=song_rows.schema)
+    artists = fsrc.read_parquet(spark, out.path("artists"), schema=artist_rows.schema)
     fact = facts.build_songplays_lake(log_data, songs, artists, time_rows,
                                       repeat_shared_times)
     fsink.write_partitioned(fact, out.path("songplays"), ["year", "month"])
-    return fsrc.read_parquet(spark, out.path("songplays"))
+    return fsrc.read_parquet(spark, out.path("songplays"), schema=fact.schema)
 
 
 # ---------------------------------------------------------------- staged (hourly)
 
 def build_star_staged(spark: SparkSession, song_root: str, log_root: str, rules: DataFrame,
                       namespace: str, file_format: str = "json",
-                      create: bool = True, run_date: str | None = None) -> DataFrame:
+                      create: bool = True, run_date: str | None = None,
+                      json_paths: list[str] | None = None, delimiter: str = ",",
+                      skip: int = 1) -> DataFrame:
     """One hourly run: stage events and songs, append the hashed-key fact, replace users,
     songs, artists and time, then run every quality rule in check order and fail on the
-    first that does not pass. With ``run_date`` only that day's log files are staged. An
-    unknown input format fails before any table changes."""
-    if file_format not in fsrc.FORMATS:
-        raise ValueError(f"unknown file format {file_format!r}")
-    if not run_date and file_format != "json":
-        raise ValueError(f"staging {file_format!r} files needs a run date")
+    first that does not pass. With ``run_date`` only that day's log files are staged. The
+    format and its options are those of :func:`cadenza.plans.staging.log_batch`. An unknown
+    format, or a folder without files to load, fails before any table changes."""
+    events = staging.log_batch(spark, log_root, file_format, run_date, json_paths, delimiter, skip)
+    songs = fsrc.stage_json_auto(spark, song_root, STAGING_SONGS, recursive=True)
+    for batch, root in ((events, log_root), (songs, song_root)):
+        if not batch.inputFiles():
+            raise FileNotFoundError(f"no files to load under {root}")
     if create:
         reset_tables(spark, namespace, {"staging_events": STAGING_EVENTS,
                                         "staging_songs": STAGING_SONGS, **STAGED_STAR},
                      drop=False)
     t = {n: f"{namespace}.{n}" for n in ("staging_events", "staging_songs", *STAR_TABLES)}
-    if run_date:
-        events = staging.stage_log_slice(spark, log_root, run_date, t["staging_events"],
-                                         file_format=file_format)
-    else:
-        events = staging.stage_log_events(spark, log_root, t["staging_events"])
-    songs = staging.stage_song_files(spark, song_root, t["staging_songs"])
-    fact = facts.build_songplays_from_staging(events, keyed_catalogue(songs))
+    load_replace(spark, events, t["staging_events"], STAGING_EVENTS)
+    load_replace(spark, songs, t["staging_songs"], STAGING_SONGS)
+    events, songs = spark.table(t["staging_events"]), spark.table(t["staging_songs"])
+    # Written once: the run's rows are appended to the fact and give the time table.
+    fact = materialize(facts.build_songplays_from_staging(events, keyed_catalogue(songs)),
+                       namespace_folder(spark, namespace, "run_fact"))
     load_append(spark, fact, t["songplays"], STAGED_STAR["songplays"])
     p = plays(events)
     load_replace(spark, distinct_rows(p.select(
@@ -263,7 +277,11 @@ def build_star_staged(spark: SparkSession, song_root: str, log_root: str, rules:
     load_replace(spark, dims.build_time_from_fact(fact), t["time"])
     stored = {n: spark.table(t[n]) for n in STAR_TABLES}
     quality.register_star(spark, stored)
-    quality.enforce(quality.run_scalar_checks(spark, quality.rules_from_table(rules)))
+    try:
+        quality.enforce(quality.run_scalar_checks(spark, quality.rules_from_table(rules)))
+    finally:
+        for name in stored:
+            spark.catalog.dropTempView(name)
     return spark.table(t["songplays"])
 
 
@@ -275,7 +293,7 @@ def build_serving_tables(spark: SparkSession, csv_root: str, output_root: str,
     the three serving tables (a repeated key overwrites) and answer one lookup per table,
     for the key of the first record. Returns the extract read back and the three answers."""
     scanned = materialize(fsrc.read_event_csv(spark, csv_root, with_order=True),
-                          f"{output_root.rstrip('/')}/_records")
+                          f"{output_root.rstrip('/')}/_records-{uuid.uuid4().hex[:12]}")
     records = fsrc.line_positions(scanned, "line_no")
     extract = serving.build_event_extract(
         has_artist(records).withColumnRenamed("_file", "file_name"), keep_order=True)

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cadenza.operators.conform import conform
 from cadenza.session import configure
@@ -66,9 +67,9 @@ def json_fields(line: str) -> Column:
 
 def read_song_files(spark: SparkSession, root: str) -> DataFrame:
     """Every ``*.json`` song file at any depth under ``root``, with the fixed ten-field schema
-    and the file's path relative to ``root``."""
+    and the file's path relative to ``root``. A damaged line or misfit value fails the read."""
     configure(spark)
-    df = (spark.read.schema(SONG_SCHEMA).option("recursiveFileLookup", "true")
+    df = (spark.read.schema(SONG_SCHEMA).option("mode", "FAILFAST").option("recursiveFileLookup", "true")
           .option("pathGlobFilter", "*.json").json(root))
     return df.select(*SONG_SCHEMA.fieldNames(), relative_path(root).alias("file_path"))
 
@@ -161,7 +162,8 @@ def read_event_csv(spark: SparkSession, path: str, with_order: bool = False,
 def stage_delimited(spark: SparkSession, path: str, spec: TableSpec, delimiter: str = ",",
                     skip: int = 1) -> DataFrame:
     """Delimited event files converted to ``spec`` after skipping ``skip`` lines per file.
-    Numbers written in scientific notation load as their value."""
+    Numbers written in scientific notation load as their value; columns of ``spec`` that the
+    files do not have are NULL."""
     configure(spark)
     reader = (spark.read.schema(CSV_TEXT_SCHEMA).options(**CSV_OPTIONS).option("sep", delimiter)
               .option("recursiveFileLookup", "true"))
@@ -171,7 +173,9 @@ def stage_delimited(spark: SparkSession, path: str, spec: TableSpec, delimiter:
         raw = reader.option("header", "false").csv(path)
         numbered = line_positions(raw.select("*", *read_order()))
         texts = numbered.where(F.col("position") >= skip).select(*CSV_TEXT_SCHEMA.fieldNames())
-    return conform(texts, spec, enforce=False, exponent_text=True)
+    present = {c.lower() for c in texts.columns}
+    absent = [F.lit(None).cast("string").alias(c) for c in spec.columns if c.lower() not in present]
+    return conform(texts.select("*", *absent), spec, enforce=False, exponent_text=True)
 
 
 FORMATS = ("json", "jsonpaths", "csv")
@@ -199,11 +203,13 @@ def date_context(run_date: str) -> dict:
     return {"year": year, "month": month, "date": run_date}
 
 
-def read_parquet(spark: SparkSession, path: str, base_path: str | None = None) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, base_path: str | None = None,
+                 schema: T.StructType | None = None) -> DataFrame:
     """A written dataset by its root (partition columns restored from folder names) or by a
-    leaf glob, which keeps partition columns only when ``base_path`` is given."""
+    leaf glob, which keeps partition columns only when ``base_path`` is given. A dataset
+    without rows can only be read with its ``schema``."""
     configure(spark)
-    reader = spark.read
+    reader = spark.read.schema(schema) if schema else spark.read
     if base_path:
         reader = reader.option("basePath", base_path)
     return reader.parquet(path)

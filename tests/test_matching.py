@@ -77,5 +77,5 @@ def test_lake_fact_without_repetition(spark):
         "userId string, userAgent string, level string, location string")
     songs = spark.createDataFrame([("S1", "Hit")], "song_id string, title string")
     artists = spark.createDataFrame([("A1", "Band")], "artist_id string, name string")
-    assert build_songplays_lake(events, songs, artists).count() == 4
-    assert build_songplays_lake(events, songs, artists, repeat_shared_times=False).count() == 2
+    assert build_songplays_lake(events, songs, artists, repeat_shared_times=True).count() == 4
+    assert build_songplays_lake(events, songs, artists).count() == 2

@@ -27,6 +27,16 @@ def test_projection_prunes_scan_columns(spark):
     assert "ReadSchema: struct<ts:bigint>" in plan
 
 
+@pytest.mark.parametrize("build", [d.users_latest, d.users_upserted])
+def test_users_read_only_their_own_columns(spark, build):
+    plan = plan_of(build(spark, os.path.join(data_root(), "sf0.001")))
+    scans = [s.split("]")[0] for s in plan.split("FileScan parquet [")[1:]]
+    log_scan = next(s for s in scans if "userId#" in s)
+    assert {c.split("#")[0] for c in log_scan.split(",")} == {
+        "log_file", "ts", "sessionId", "itemInSession", "userId", "firstName", "lastName", "gender",
+        "level", "page"}
+
+
 @pytest.mark.parametrize("build", [f.songplays_staged, f.songplays_rowwise,
                                    f.songplays_warehouse, f.songplays_lake, d.users_upserted,
                                    d.users_latest, q.primary_key_audit])

@@ -59,6 +59,8 @@ def test_lake_fact_values_and_unique_keys(spark, request, scale):
     assert_same(fact.drop("songplay_id"), folder, f.SONGPLAYS_LAKE_VALUES_SQL)
     counts = fact.agg(F.count("*"), F.countDistinct("songplay_id")).first()
     assert counts[0] == counts[1]
+    single = f.songplays_lake_single(spark, folder)
+    assert_same(single.drop("songplay_id"), folder, f.SONGPLAYS_LAKE_SINGLE_VALUES_SQL)
     keys = f.unique_row_key(spark, folder)
     counts = keys.agg(F.count("*"), F.countDistinct("songplay_id")).first()
     assert counts[0] == counts[1] == f.plays_filter(spark, folder).count()
