@@ -92,11 +92,14 @@ def write_clustered(df: DataFrame, table: str, distribution: str | None,
     """Store a table co-located by its distribution column and sorted by its sort columns.
 
     With a distribution column the table is bucketed (all rows of one value in one bucket,
-    each bucket file sorted), so later joins and per-value reads on it skip the shuffle. A
+    each bucket file sorted), so later joins and per-value reads on it skip the shuffle. Rows are
+    grouped by bucket first, which gives about one file for each bucket however many tasks made
+    the rows; adaptive execution splits a bucket that holds a large share over several tasks. A
     sort-only table is range partitioned and sorted, which keeps files in key order.
     """
     if distribution:
-        (df.write.mode("overwrite").bucketBy(buckets, distribution).sortBy(*sort)
+        (df.hint("rebalance", buckets, distribution).write.mode("overwrite")
+         .bucketBy(buckets, distribution).sortBy(*sort)
          .format("parquet").saveAsTable(table))
     else:
         df.orderBy(*sort).write.mode("overwrite").format("parquet").saveAsTable(table)

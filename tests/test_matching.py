@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from cadenza.operators.matching import (join_time_fanout, match_first, match_rounded,
-                                        match_title_then_name)
+                                        match_title_then_name, song_lookup)
 
 PLAYS = "pid int, song string, artist string, length double"
 RECORDS = "title string, artist_name string, duration double, song_id string, artist_id string"
@@ -79,3 +79,13 @@ def test_lake_fact_without_repetition(spark):
     artists = spark.createDataFrame([("A1", "Band")], "artist_id string, name string")
     assert build_songplays_lake(events, songs, artists, repeat_shared_times=True).count() == 4
     assert build_songplays_lake(events, songs, artists).count() == 2
+
+
+def test_song_lookup_compares_the_triple_exactly(spark):
+    cat = spark.createDataFrame(
+        [("S1", "A1", "Hit", "Band", 200.5), ("S2", "A1", "Hit", "Band", 200.5),
+         ("S3", "A1", "hit", "Band", 200.5), ("S4", "A2", "Hit", "Band ", 200.5),
+         ("S5", "A1", "Hit", "Band", 200.4), ("S6", "A1", None, "Band", 200.5)],
+        "song_id string, artist_id string, title string, name string, duration double")
+    found = song_lookup(cat, "Hit", "Band", 200.5)
+    assert sorted(map(tuple, found.collect())) == [("S1", "A1"), ("S2", "A1")]

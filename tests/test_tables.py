@@ -40,6 +40,14 @@ def test_clustered_table_is_bucketed_and_sorted(spark):
     assert spark.table(f"{namespace}.songplays").count() == 200
 
 
+def test_clustered_write_makes_one_file_for_each_bucket(spark):
+    namespace = new_namespace(spark, "wh")
+    rows = spark.range(4000, numPartitions=16).select(
+        F.col("id").alias("songplay_id"), (F.col("id") % 97).cast("int").alias("user_id"))
+    write_clustered(rows, f"{namespace}.songplays", "user_id", ("songplay_id",), buckets=4)
+    assert len(spark.table(f"{namespace}.songplays").inputFiles()) == 4
+
+
 def test_jdbc_publish_replaces_rows(spark):
     url = "jdbc:derby:memory:cadenza_test;create=true"
     first = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, v string")
