@@ -8,7 +8,9 @@ have signatures within the threshold form clusters; inside a cluster links are c
 
 Exact copies are one set from the start. Neither step writes out all pairs of a group: a search from one
 document to the next passes over those already reached, and gives one link for each. Large groups are
-cut into blocks and each pair of blocks is a task of its own, so a task's memory has a bound.
+cut into blocks, so a task's memory has a bound. One member, the centre, is in all blocks of its group; as
+a rule it connects them, and the work grows with the group's size. Only groups that are still apart after
+that have their blocks compared with each other, each pair as a task of its own.
 """
 
 from __future__ import annotations
@@ -136,16 +138,47 @@ def _bucket_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(_signature_links(pd.concat(held)), columns=["a", "b"])
 
 
-def _in_blocks(rows: DataFrame, group: str, limit: int) -> DataFrame:
-    """``rows`` with p and q, a pair of blocks of their group: each row once for every block.
+def _blocks(limit: int) -> F.Column:
+    return F.ceil(F.col("members") / limit).cast("int")
 
-    ``members`` is the group's size; a group within the limit is one block.
+
+def _own_block(limit: int) -> F.Column:
+    return F.pmod(F.xxhash64("node"), _blocks(limit)).cast("int")
+
+
+def _single_blocks(rows: DataFrame, limit: int) -> DataFrame:
+    """Each row once, in its block p = q of its group, and the group's centre in all of them."""
+    places = F.when(F.col("node") == F.col("centre"), F.sequence(F.lit(0), _blocks(limit) - 1)
+                    ).otherwise(F.array(_own_block(limit)))
+    return rows.select("key", "node", F.explode(places).alias("p")).withColumn("q", F.col("p"))
+
+
+def _block_pairs(rows: DataFrame, limit: int) -> DataFrame:
+    """Each row once for every other block of its group; p and q are the two blocks."""
+    own, other = _own_block(limit), F.col("other")
+    return (rows.withColumn("other", F.explode(F.sequence(F.lit(0), _blocks(limit) - 1)))
+            .where(own != other)
+            .select("key", "node", F.least(own, other).alias("p"), F.greatest(own, other).alias("q")))
+
+
+def connect_groups(rows: DataFrame, limit: int, link: Callable[[DataFrame], DataFrame],
+                   known: DataFrame | None = None) -> DataFrame:
+    """(node, component) for what is linked inside groups, and by the links ``known``.
+
+    ``rows`` has a group's key and node, the group's number of members and its centre. ``link`` gets
+    rows (key, node, p, q) and returns links that connect what belongs together among the rows with
+    the same key, p and q. No more than twice ``limit`` rows, on average, are searched together.
     """
-    blocks = F.ceil(F.col("members") / limit).cast("int")
-    return (rows.withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-            .withColumns({"p": F.least("own", "other"), "q": F.greatest("own", "other")})
-            .drop("own", "other", "members"))
+    links = link(_single_blocks(rows, limit))
+    found = components(links if known is None else links.union(known))
+    large = rows.where(F.col("members") > limit)
+    place = F.coalesce("component", "node")
+    apart = stored(large.join(found, "node", "left").groupBy("key")
+                   .agg(F.min(place).alias("least"), F.max(place).alias("most"))
+                   .where("least != most").select("key"), "apart")
+    if apart.isEmpty():
+        return found
+    return components(link(_block_pairs(large.join(apart, "key"), limit)).union(found))
 
 
 def signature_clusters(sets: DataFrame) -> DataFrame:
@@ -155,12 +188,16 @@ def signature_clusters(sets: DataFrame) -> DataFrame:
         f"transform(sequence(0, {SYMBOLS - 1}), i -> xxhash64(i, "
         f"substring(signature, {at} + 1, i % {CHUNK}), "
         f"substring(signature, i + 2, {CHUNK} - 1 - i % {CHUNK})))")).alias("key"))
-    shared = stored(keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "keys")
+    shared = stored(keys.groupBy("key").agg(F.count("*").alias("members"), F.min("node").alias("centre"))
+                    .where("members > 1"), "keys")
     met = stored(keys.join(shared, "key"), "met")
-    rows = _in_blocks(met.join(sets, "node"), "key", BUCKET_ROWS)
-    links = (rows.select("key", "p", "q", "node", "signature").repartition("key", "p", "q")
-             .sortWithinPartitions("key", "p", "q").mapInPandas(_bucket_links, "a long, b long"))
-    return components(links)
+
+    def link(rows: DataFrame) -> DataFrame:
+        return (rows.join(sets, "node").select("key", "p", "q", "node", "signature")
+                .repartition("key", "p", "q").sortWithinPartitions("key", "p", "q")
+                .mapInPandas(_bucket_links, "a long, b long"))
+
+    return connect_groups(met, BUCKET_ROWS, link)
 
 
 def _set_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
@@ -198,22 +235,26 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     sets = stored(made.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(
         F.min("doc_id").alias("node"), F.first("signature").alias("signature")), "sets")
 
-    clusters = signature_clusters(sets.select("node", "signature"))
-    clusters = stored(clusters, "clusters")
-    members = stored(clusters.groupBy("component").agg(F.count("*").alias("members")), "members")
-    rows = _in_blocks(clusters.join(members, "component"), "component", CLUSTER_ROWS)
+    clusters = stored(signature_clusters(sets.select("node", "signature"))
+                      .withColumnRenamed("component", "key"), "clusters")
+    members = stored(clusters.groupBy("key").agg(
+        F.count("*").alias("members"), F.min("node").alias("centre")), "members")
 
     def confirm(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        found = list(_set_links(shingle_sets(pa.array(group.text, pa.string()), shingle_words), percent))
-        ids = group.node.to_numpy()[np.array(found, np.int64).reshape(-1, 2)]
+        sets = shingle_sets(pa.array(group.text, pa.string()), shingle_words)
+        full = np.flatnonzero([len(s) for s in sets])  # a doc_id with a text may have a row without
+        found = list(_set_links([sets[i] for i in full], percent))
+        ids = group.node.to_numpy()[full[np.array(found, np.int64).reshape(-1, 2)]]
         return pd.DataFrame(ids, columns=["a", "b"])
 
-    links = (rows.join(docs.withColumnRenamed("doc_id", "node"), "node")
-             .groupBy("component", "p", "q").applyInPandas(confirm, "a long, b long"))
+    def link(rows: DataFrame) -> DataFrame:
+        return (rows.join(docs.withColumnRenamed("doc_id", "node"), "node")
+                .groupBy("key", "p", "q").applyInPandas(confirm, "a long, b long"))
+
     # Rows that share a doc_id connect the sets they have.
     repeated = made.where("n_shingles > 0").join(
         sets.select(*same, "node"), same).where("doc_id != node").select("doc_id", "node")
-    linked = stored(components(links.union(repeated)), "linked")
+    linked = stored(connect_groups(clusters.join(members, "key"), CLUSTER_ROWS, link, repeated), "linked")
     component = F.coalesce("component", "doc_id")
     return made.join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
+import pytest
 
 from cadenza.llm import mixing, near_dups, quality_model, topk
 from cadenza.llm.components import components
@@ -25,7 +27,10 @@ def made_up_docs():
     return [(*r, "x") for r in rows]
 
 
-def test_near_copies_equal_brute_force(spark):
+@pytest.mark.parametrize("limit", [2048, 5])
+def test_near_copies_equal_brute_force(spark, monkeypatch, limit):
+    monkeypatch.setattr(near_dups, "BUCKET_ROWS", limit)
+    monkeypatch.setattr(near_dups, "CLUSTER_ROWS", limit)
     rows = made_up_docs()
     found = near_dups.near_copies(spark.createDataFrame(rows, DOCS), 3, 85).collect()
     assert len(found) == len(rows)
@@ -46,6 +51,31 @@ def test_near_copies_equal_brute_force(spark):
         assert row.kept == (row.doc_id == row.component_id)
 
 
+def test_near_copies_with_empty_rows_of_the_same_id(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    rows = [(2, text + " end"), (1, text), (1, None), (1, ""), (3, "x"), (3, " "), (4, "x y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = near_dups.near_copies(docs, 3, 85).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [
+        (1, 1), (1, 1), (1, 1), (2, 1), (3, 3), (3, 3), (4, 4)]
+    assert near_dups.near_copies(docs.limit(0)).collect() == []
+
+
+def test_large_groups_connect_across_blocks(spark):
+    """A group whose members only link with the next higher number, searched a few at a time."""
+    rows = spark.range(40).selectExpr("id AS node", "1L AS key", "40L AS members", "0L AS centre")
+
+    def link(placed):
+        def neighbours(group):
+            nodes = set(group.node)
+            return pd.DataFrame([(n, n + 1) for n in nodes if n + 1 in nodes and n != 19],
+                                columns=["a", "b"], dtype="int64")
+        return placed.groupBy("key", "p", "q").applyInPandas(neighbours, "a long, b long")
+
+    found = near_dups.connect_groups(rows, 8, link).collect()
+    assert {r.node: r.component for r in found} == {i: 0 if i < 20 else 20 for i in range(40)}
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(300)] + [(500, 400), (400, 500), (7, 7)]
     found = components(spark.createDataFrame(links, "x long, y long")).collect()
