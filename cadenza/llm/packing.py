@@ -8,7 +8,7 @@ that holds its contents. Documents are packed where they are read, so no text is
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -16,6 +16,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.llm.token_files import WordEncoder
+
 CAPACITIES = (1024, 2048, 4096, 8192)
 # Cost of a sequence of n places: n, plus attention that grows with its square, plus a fixed share.
 ATTENTION_PLACES = 32768
@@ -83,15 +85,25 @@ def pack_sequences(docs: DataFrame, length: F.Column,
     Columns other than doc_id are read only through ``length``. The same input files read the same
     way give the same sequences.
     """
-    largest = max(capacities)
     rows = docs.select(F.col("doc_id").cast("long"),
                        F.greatest(F.coalesce(length, F.lit(0)), F.lit(0)).cast("long").alias("n"))
+    return _pack_rows(rows, lambda: lambda batch: batch.n, capacities)
+
+
+def _pack_rows(rows: DataFrame, measure: Callable[[], Callable[[pd.DataFrame], object]],
+               capacities: tuple[int, ...]) -> DataFrame:
+    """Packs rows with a doc_id; each task calls ``measure`` for what finds the lengths of a batch.
+
+    Measuring and packing share a Python worker, as a second one for each task would need its own memory.
+    """
+    largest = max(capacities)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         next_id = TaskContext.get().partitionId() << 40
         held: list[pd.DataFrame] = []
+        lengths = measure()
         for batch in batches:
-            held.append(batch)
+            held.append(pd.DataFrame({"doc_id": batch.doc_id, "n": lengths(batch)}))
             if sum(map(len, held)) >= WINDOW:
                 made, next_id = packed(pd.concat(held), next_id)
                 held = []
@@ -116,6 +128,17 @@ def pack_sequences(docs: DataFrame, length: F.Column,
     return rows.mapInPandas(pack, PIECES)
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
-    """Packs whole texts measured in words, with one place between documents."""
-    return pack_sequences(docs, word_count() + 1)
+def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Packs whole texts measured in tokens, each followed by an end id, as token files hold them.
+
+    The vocabulary must be one that drops white space. A null or empty text has the end id only.
+    """
+    with open(tokenizer_file, encoding="utf-8") as file:
+        vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
+
+    def measure() -> Callable[[pd.DataFrame], object]:
+        words = WordEncoder(vocabulary.value)  # its table is freed with the task
+        return lambda batch: np.array(words.counts(list(batch.text)), np.int64) + 1
+
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return _pack_rows(texts, measure, CAPACITIES)

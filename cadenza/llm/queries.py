@@ -26,6 +26,7 @@ LISTED_ADDRESSES = (
     ("com/fr/", "allow"),
     ("com/de/", "block"),
 )
+TRAINING_VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 TOKEN_LIMIT = 512
 QUALITY_SCORE = 0.7
@@ -46,7 +47,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all documents' token ids to files and reads back position, count and checksum."""
     path = work_folder(spark, "tokens")
-    write_token_files(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"),
+    write_token_files(table(spark, folder, "documents"), tokenizer_file(TRAINING_VOCABULARY),
                       f"{path}/files", END_ID)
     return read_token_files(spark, f"{path}/files").select(
         "doc_id", "start", F.expr("octet_length(ids) div 4").alias("n_tokens"),
@@ -63,7 +64,7 @@ def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document goes when all are packed into training sequences."""
-    return pack_documents(table(spark, folder, "documents"))
+    return pack_documents(table(spark, folder, "documents"), tokenizer_file(TRAINING_VOCABULARY))
 
 
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -82,6 +82,10 @@ class WordEncoder:
             self.words[word] = plain(text) or self._library(text)
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
+    def counts(self, texts: list[str | None]) -> list[int]:
+        """The number of ids of each text."""
+        return [len(ids) // 4 for ids in self.encode(texts)]
+
 
 @lru_cache(maxsize=2)
 def encoder(vocabulary: str) -> WordEncoder:

@@ -16,7 +16,7 @@ from cadenza.llm.mixing import mixed_texts
 from cadenza.llm.near_dups import without_near_copies
 from cadenza.llm.packing import pack_documents
 from cadenza.llm.quality_model import score_quality
-from cadenza.llm.queries import trained_quality_model
+from cadenza.llm.queries import TRAINING_VOCABULARY, tokenizer_file, trained_quality_model
 from cadenza.llm.repetition import judge_repetition
 
 # A text goes if the classifier finds it more likely poor than good.
@@ -42,7 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return pack_documents(docs)
+    return pack_documents(docs, tokenizer_file(TRAINING_VOCABULARY))
 
 
 STAGES = [

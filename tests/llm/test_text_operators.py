@@ -122,3 +122,15 @@ def test_packing_places_everything_once(spark):
     for r in rows:
         total[r.doc_id] += r.piece_length
     assert total == Counter({0: 0, 1: 1, 2: 5, 3: 8, 4: 9, 5: 30, 6: 0, 7: 7, 8: 7})
+
+
+def test_packed_documents_have_room_for_all_their_tokens(spark):
+    from tokenizers import Tokenizer
+    path = tokenizer_path("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    total = Counter()
+    for row in packing.pack_documents(docs, path).collect():
+        total[row.doc_id] += row.piece_length
+    assert total == {i: len(library.encode(t or "", add_special_tokens=False).ids) + 1
+                     for i, t in enumerate(TEXTS)}
