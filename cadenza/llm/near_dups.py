@@ -27,12 +27,12 @@ from cadenza.llm.batches import stored, with_batch_columns
 from cadenza.llm.components import components
 from cadenza.llm.words import find_words, hash_slices, mixed, windows
 
-CHUNKS, CHUNK = 9, 7
+CHUNKS, CHUNK = 16, 5
 SYMBOLS = CHUNKS * CHUNK
-# Two chunk errors in every chunk need 18 differing symbols, so all signatures with at most 17 are found,
-# and most beyond. At a similarity of 0.85 the number is 9.4 on average with a deviation of 2.8. The
-# limit for clusters lies higher than that, as what it lets in is still confirmed on full sets.
-CLUSTER_ERRORS = 26
+# Two errors in every chunk need 32 differing symbols, so all signatures within the limit meet. At a
+# similarity of 0.80 the number is 15.9 on average with a deviation of 3.6, and one pair in 33,000 exceeds
+# the limit. What the limit lets in is still confirmed on full sets.
+CLUSTER_ERRORS = 2 * CHUNKS - 1
 BUCKET_ROWS = 2048
 CLUSTER_ROWS = 2048
 SMALL = 6

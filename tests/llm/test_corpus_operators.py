@@ -61,6 +61,16 @@ def test_near_copies_with_empty_rows_of_the_same_id(spark):
     assert near_dups.near_copies(docs.limit(0)).collect() == []
 
 
+def test_signatures_within_the_limit_meet_however_errors_are_spread(spark):
+    spread = [c * near_dups.CHUNK + i for i in range(near_dups.CHUNK) for c in range(near_dups.CHUNKS)]
+    first, second = bytearray(near_dups.SYMBOLS), bytearray(near_dups.SYMBOLS)
+    for place in spread[:near_dups.CLUSTER_ERRORS]:
+        second[place] = 1
+    sets = spark.createDataFrame([(1, first), (2, second)], "node long, signature binary")
+    found = near_dups.signature_clusters(sets).collect()
+    assert {r.node: r.component for r in found} == {1: 1, 2: 1}
+
+
 def test_large_groups_connect_across_blocks(spark):
     """A group whose members only link with the next higher number, searched a few at a time."""
     rows = spark.range(40).selectExpr("id AS node", "1L AS key", "40L AS members", "0L AS centre")
