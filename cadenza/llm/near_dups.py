@@ -123,7 +123,8 @@ def _signature_links(rows: pd.DataFrame) -> np.ndarray:
     return np.unique(np.concatenate(links), axis=0)
 
 
-def _bucket_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def whole_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches``, sorted by key, p and q, cut so that rows equal in these stay together."""
     held: list[pd.DataFrame] = []
     for batch in batches:
         if not len(batch):
@@ -131,11 +132,16 @@ def _bucket_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = batch.iloc[-1]
         open_ = ((batch.key == last.key) & (batch.p == last.p) & (batch.q == last.q)).to_numpy()
         if not open_.all():
-            yield pd.DataFrame(_signature_links(pd.concat([*held, batch[~open_]])), columns=["a", "b"])
+            yield pd.concat([*held, batch[~open_]])
             held = []
         held.append(batch[open_])
     if held:
-        yield pd.DataFrame(_signature_links(pd.concat(held)), columns=["a", "b"])
+        yield pd.concat(held)
+
+
+def _bucket_links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for rows in whole_groups(batches):
+        yield pd.DataFrame(_signature_links(rows), columns=["a", "b"])
 
 
 def _blocks(limit: int) -> F.Column:
@@ -200,7 +206,7 @@ def signature_clusters(sets: DataFrame) -> DataFrame:
     return connect_groups(met, BUCKET_ROWS, link)
 
 
-def _set_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+def set_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
     """Links between sets whose intersection has at least ``percent`` of their union."""
     size = np.array([len(s) for s in sets])
     values, places = np.unique(np.concatenate(sets), return_inverse=True)
@@ -243,7 +249,7 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     def confirm(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         sets = shingle_sets(pa.array(group.text, pa.string()), shingle_words)
         full = np.flatnonzero([len(s) for s in sets])  # a doc_id with a text may have a row without
-        found = list(_set_links([sets[i] for i in full], percent))
+        found = list(set_links([sets[i] for i in full], percent))
         ids = group.node.to_numpy()[full[np.array(found, np.int64).reshape(-1, 2)]]
         return pd.DataFrame(ids, columns=["a", "b"])
 

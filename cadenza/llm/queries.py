@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm.batches import table
+from cadenza.llm.jaccard_join import join_similar
 from cadenza.llm.mixing import allot_words
 from cadenza.llm.near_dups import near_copies
 from cadenza.llm.packing import pack_documents
 from cadenza.llm.quality_model import QualityModel, fit_quality_model, score_quality
 from cadenza.llm.repetition import judge_repetition
+from cadenza.llm.target_sampling import sample_like
+from cadenza.llm.token_alignment import align_tokens
 from cadenza.llm.token_counts import count_tokens
 from cadenza.llm.token_files import read_token_files, write_token_files
 from cadenza.llm.topk import top_products
@@ -109,3 +112,24 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_quality(docs, trained_quality_model(spark, folder, docs), drop_text=True)
     return scored.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= QUALITY_SCORE).cast("int").alias("predicted"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents connected by sharing at least 85 % of their four-word shingles."""
+    return join_similar(table(spark, folder, "documents"), shingle_words=4, percent=85)
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and its rank if it is drawn into the sample."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return sample_like(docs, table(spark, folder, "benchmark"), drop_text=True).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary correspond in every document."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        digest.alias("groups_sha256"))
