@@ -60,12 +60,12 @@ def without_loners(sets: DataFrame, percent: int) -> DataFrame:
 
     A shingle of a set counts as shared if any other set has it.
     """
-    pieces = sets.select("node", "set_a", F.explode("screen").alias("shingle"))
+    pieces = sets.select("node", F.explode("screen").alias("shingle"))
     shared = stored(pieces.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
                     .select("shingle"), "shared")
-    hits = pieces.join(shared, "shingle").groupBy("node", "set_a").agg(F.count("*").alias("hits"))
-    enough = F.coalesce("hits", F.lit(0)) >= F.size("screen") - _missing("n_shingles", percent)
-    return sets.join(hits, ["node", "set_a"], "left").where(enough).select("node").distinct()
+    hits = pieces.join(shared, "shingle").groupBy("node").agg(F.count("*").alias("hits"))
+    enough = F.coalesce("hits", F.lit(0)) >= F.col("size") - _missing("n_shingles", percent)
+    return sets.select("node", "n_shingles", F.size("screen").alias("size")).join(hits, "node", "left").where(enough).select("node").distinct()
 
 
 def prefix_rows(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -159,11 +159,12 @@ def join_similar(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     if any of their texts is; without a doc_id a row has no component. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    made = stored(with_batch_columns(
-        docs, "text", "n_shingles long, set_a long, set_b long, screen array<long>",
-        lambda texts: _screened(texts, shingle_words), True), "sets")
     same = ["n_shingles", "set_a", "set_b"]
-    sets = stored(made.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(
+    # Worked out twice, since the screening shingles take far more room than the rest.
+    screened = with_batch_columns(docs, "text", "n_shingles long, set_a long, set_b long, screen array<long>",
+                                  lambda texts: _screened(texts, shingle_words), True)
+    made = stored(screened.select("doc_id", *same), "sets")
+    sets = stored(screened.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(
         F.min("doc_id").alias("node"), F.first("screen").alias("screen")), "distinct-sets")
 
     def whole(texts: pa.Array) -> dict[str, object]:
