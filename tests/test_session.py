@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 
 from cadenza.session import LISTING_PARALLELISM, configure, shared_root, work_folder
 
@@ -27,3 +29,24 @@ def test_work_folders_are_new_and_under_the_shared_root(spark):
     a, b = work_folder(spark, "x"), work_folder(spark, "x")
     assert a != b and a.startswith(root.rstrip("/"))
     assert os.path.isdir(a.removeprefix("file:"))
+
+
+PLAIN_SESSION = """
+from pyspark.sql import SparkSession
+from cadenza.operators.sequence import dense_sequence
+from cadenza.plans.jobs import new_namespace
+from cadenza.session import shared_root
+spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate()
+assert spark.conf.get("spark.checkpoint.dir", None) is None
+root = shared_root(spark)
+assert dense_sequence(spark.range(3), ["id"], name="n").count() == 3
+new_namespace(spark, "plain")
+assert shared_root(spark) == root
+"""
+
+
+def test_a_local_session_without_settings_gets_a_shared_root(tmp_path):
+    done = subprocess.run([sys.executable, "-c", PLAIN_SESSION], capture_output=True, text=True,
+                          env=os.environ | {"SPARK_CONF_DIR": str(tmp_path)},
+                          cwd=os.path.dirname(os.path.dirname(__file__)))
+    assert done.returncode == 0, done.stderr[-2000:]
