@@ -21,6 +21,7 @@ from cadenza.operators.conform import conform
 from cadenza.operators.matching import MATCH_KEY, keyed_catalogue
 from cadenza.plans.facts import build_songplays_from_staging
 from cadenza.session import configure
+from cadenza.sources.files import json_fields
 from cadenza.specs import STAGING_EVENTS
 
 # Files older than the newest by this age would be skipped. A hundred years lets in any time since 1970.
@@ -31,16 +32,16 @@ def landed_events(spark: SparkSession, inbox: str,
                   files_per_batch: int | None = None) -> DataFrame:
     """A stream of the log lines of files landing under ``inbox/log_data/YYYY/MM``, staged as
     the hourly load stages them: keys matched to columns in any case, values converted with
-    casts that fail the batch on a value that does not fit."""
+    casts that fail the batch on a value that does not fit. A damaged line fails the batch too, and
+    its file is read again by the next run; blank lines are skipped."""
     configure(spark)
     reader = (spark.readStream.option("maxFileAge", SEEN_FILES_AGE)
               .option("latestFirst", "false"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     lines = reader.text(f"{inbox.rstrip('/')}/log_data/*/*/*.json")
-    fields = F.transform_keys(F.from_json("value", "map<string,string>"),
-                              lambda k, v: F.lower(k))
-    texts = lines.select(fields.alias("_f")).select(
+    fields = F.transform_keys(json_fields("value"), lambda k, v: F.lower(k))
+    texts = lines.where(F.trim("value") != "").select(fields.alias("_f")).select(
         *[F.col("_f").getItem(c).alias(c) for c in STAGING_EVENTS.columns])
     return conform(texts, STAGING_EVENTS, enforce=False)
 

@@ -6,6 +6,9 @@ import json
 import os
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from cadenza.streaming.incremental import loaded_fact, run_incremental_load
 
 
@@ -47,6 +50,22 @@ def test_each_file_once_across_restarts(spark):
     assert sorted(r["song_id"] or "" for r in rows) == ["", "S1", "S1"]
 
 
+def test_damaged_line_fails_the_batch_until_it_is_repaired(spark):
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    inbox, out, ckpt = (os.path.join(run, n) for n in ("inbox", "out", "ckpt"))
+    records = spark.createDataFrame([], "title string, artist_name string, duration double, "
+                                        "song_id string, artist_id string")
+    lines = [log_line(1, 0, 1764556278000), "", "  ", log_line(1, 1, 1764556279000)]
+    # The last line is cut off on purpose, as by an upload that broke.
+    land(inbox, "2025-12-01-events-000-00.json", [*lines[:-1], lines[-1][:90]])
+    with pytest.raises(StreamingQueryException):
+        run_incremental_load(spark, inbox, records, out, ckpt)
+    land(inbox, "2025-12-01-events-000-00.json", lines)
+    for _ in range(2):
+        run_incremental_load(spark, inbox, records, out, ckpt)
+        assert loaded_fact(spark, out).count() == 2
+
+
 def test_bucketed_catalogue_is_not_shuffled(spark):
     from cadenza.operators.matching import match_rounded, match_rounded_keyed
     from cadenza.plans.jobs import new_namespace
