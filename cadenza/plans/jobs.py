@@ -250,7 +250,7 @@ def build_star_staged(spark: SparkSession, song_root: str, log_root: str, rules:
     events = staging.log_batch(spark, log_root, file_format, run_date, json_paths, delimiter, skip)
     songs = fsrc.stage_json_auto(spark, song_root, STAGING_SONGS, recursive=True)
     for batch, root in ((events, log_root), (songs, song_root)):
-        if not batch.inputFiles():
+        if batch.isEmpty() and not batch.inputFiles():
             raise FileNotFoundError(f"no files to load under {root}")
     if create:
         reset_tables(spark, namespace, {"staging_events": STAGING_EVENTS,
@@ -260,10 +260,8 @@ def build_star_staged(spark: SparkSession, song_root: str, log_root: str, rules:
     load_replace(spark, events, t["staging_events"], STAGING_EVENTS)
     load_replace(spark, songs, t["staging_songs"], STAGING_SONGS)
     events, songs = spark.table(t["staging_events"]), spark.table(t["staging_songs"])
-    # Written once: the run's rows are appended to the fact and give the time table.
-    fact = materialize(facts.build_songplays_from_staging(events, keyed_catalogue(songs)),
-                       namespace_folder(spark, namespace, "run_fact"))
-    load_append(spark, fact, t["songplays"], STAGED_STAR["songplays"])
+    load_append(spark, facts.build_songplays_from_staging(events, keyed_catalogue(songs)),
+                t["songplays"], STAGED_STAR["songplays"])
     p = plays(events)
     load_replace(spark, distinct_rows(p.select(
         F.col("userid").alias("user_id"), F.col("firstname").alias("first_name"),
@@ -274,7 +272,8 @@ def build_star_staged(spark: SparkSession, song_root: str, log_root: str, rules:
         "artist_id", F.col("artist_name").alias("name"),
         F.col("artist_location").alias("location"), F.col("artist_latitude").alias("latitude"),
         F.col("artist_longitude").alias("longitude"))), t["artists"])
-    load_replace(spark, dims.build_time_from_fact(fact), t["time"])
+    # The stored fact also holds the plays of earlier runs, and time has a row for each of them.
+    load_replace(spark, dims.build_time_from_fact(spark.table(t["songplays"])), t["time"])
     stored = {n: spark.table(t[n]) for n in STAR_TABLES}
     quality.register_star(spark, stored)
     try:
