@@ -58,6 +58,15 @@ def with_batch_columns(df: DataFrame, column: str, schema: str,
     return kept.mapInArrow(apply, out)
 
 
+# Rows of a table that each executor may hold whole, which takes it about 100 MB.
+SMALL_ROWS = 1 << 21
+
+
+def small_or_shuffled(df: DataFrame) -> DataFrame:
+    """A stored table for the side of a join: sent to all executors if small, else shuffled."""
+    return F.broadcast(df) if df.count() <= SMALL_ROWS else df
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to the shared work folder and read again, so later steps do not repeat it."""
     path = f"{work_folder(df.sparkSession, label)}/rows"

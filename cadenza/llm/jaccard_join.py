@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.llm.batches import stored, with_batch_columns
+from cadenza.llm.batches import small_or_shuffled, stored, with_batch_columns
 from cadenza.llm.near_dups import connect_groups, search, set_links, shingle_sets, whole_groups
 from cadenza.llm.words import mixed
 
@@ -63,7 +63,7 @@ def without_loners(sets: DataFrame, percent: int) -> DataFrame:
     pieces = sets.select("node", F.explode("screen").alias("shingle"))
     shared = stored(pieces.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
                     .select("shingle"), "shared")
-    hits = pieces.join(shared, "shingle").groupBy("node").agg(F.count("*").alias("hits"))
+    hits = pieces.join(small_or_shuffled(shared), "shingle").groupBy("node").agg(F.count("*").alias("hits"))
     enough = F.coalesce("hits", F.lit(0)) >= F.col("size") - _missing("n_shingles", percent)
     return sets.select("node", "n_shingles", F.size("screen").alias("size")).join(hits, "node", "left").where(enough).select("node").distinct()
 
@@ -129,7 +129,7 @@ def candidate_clusters(full: DataFrame, percent: int) -> DataFrame:
     """(node, component) for sets (node, set_a, n, shingles) that prefixes and filters connect."""
     items = full.select("node", "set_a", "n", F.explode("shingles").alias("shingle"))
     counts = stored(items.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1"), "counts")
-    ranked = items.join(counts, "shingle").groupBy("node", "set_a", "n").agg(
+    ranked = items.join(small_or_shuffled(counts), "shingle").groupBy("node", "set_a", "n").agg(
         F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("ranked"))
     prefixes = stored(ranked.select("node", "n", "ranked").mapInArrow(
         lambda batches: prefix_rows(batches, percent), "key long, node long, n long, rest binary"),
@@ -173,7 +173,8 @@ def join_similar(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
                 "set_a": np.array([mixed(s).sum(dtype=np.uint64) for s in sets],
                                   np.uint64).view(np.int64)}
 
-    chosen = docs.withColumnRenamed("doc_id", "node").join(without_loners(sets, percent), "node")
+    social = small_or_shuffled(stored(without_loners(sets, percent), "social"))
+    chosen = docs.withColumnRenamed("doc_id", "node").join(social, "node")
     full = stored(with_batch_columns(chosen, "text", "n long, set_a long, shingles array<long>",
                                      whole, True).where("n > 0").dropDuplicates(["node", "set_a"]), "full")
     clusters = stored(candidate_clusters(full, percent).withColumnRenamed("component", "key"), "clusters")
