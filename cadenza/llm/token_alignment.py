@@ -32,10 +32,29 @@ PAIRS_AT_ONCE = 4_000_000  # token pairs whose counts are sent to the tasks toge
 BORDER = re.compile(f"(?<=[^{WHITE}])(?= )")
 LOOSE = re.compile(f"[{WHITE}] ")
 SPACE_MARK = "▁"
+WHITE_SPACE = frozenset(filter(re.compile(f"[{WHITE}]").match, map(chr, range(0x3001))))
 COLUMNS = "n_a long, n_b long, n_groups long, n_links long, groups string"
 SCORES = "n_best_{0} long, count_sum_{0} long"
 
 
+class Rows:
+    """A table of whole numbers that grows at its end."""
+
+    def __init__(self, width: int):
+        self.count, self.held = 0, np.zeros((1024, width), np.int64)
+
+    def append(self, rows: np.ndarray) -> None:
+        if self.count + len(rows) > len(self.held):
+            grown = np.zeros((2 * (self.count + len(rows)), self.held.shape[1]), np.int64)
+            grown[:self.count] = self.rows()
+            self.held = grown
+        self.held[self.count:self.count + len(rows)] = rows
+        self.count += len(rows)
+
+    def rows(self) -> np.ndarray:
+        return self.held[:self.count]
+
+
 class Aligner:
     """Alignments of stretches of text under two vocabularies."""
 
@@ -50,20 +69,21 @@ class Aligner:
         self.first_bytes = {i: bytes(to_byte[c] for c in t) if all(c in to_byte for c in t) else t.encode()
                             for t, i in self.first.get_vocab().items()}
         pieces = [self.second.id_to_piece(i) for i in range(len(self.second))]
-        self.second_bytes = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i)
-                             else p.replace(SPACE_MARK, " ").encode() for i, p in enumerate(pieces)]
+        self.is_byte = np.array([self.second.is_byte(i) for i in range(len(pieces))])
+        self.second_bytes = [bytes([int(p[3:5], 16)]) if byte else p.replace(SPACE_MARK, " ").encode()
+                             for p, byte in zip(pieces, self.is_byte)]
         # Whole texts are aligned at once if a vocabulary might join across the start of a space.
         self.cuts = (not any(SPACE_MARK in p.lstrip(SPACE_MARK) for p in pieces)
                      and spec["normalizer"] is None and spec["pre_tokenizer"]["type"] == "ByteLevel"
                      and spec["pre_tokenizer"]["use_regex"])
         self.clear()
 
-    def clear(self) -> None:
-        self.held = 0
+    def clear(self, spelled: bool = False) -> None:
+        self.held, self.spelled = 0, spelled
         self.places: dict[str, int] = {}
-        self.numbers = np.zeros((1024, 4), np.int64)  # n_a, n_b, n_groups and n_links; zeros: no tokens
-        self.links: list[np.ndarray] = []  # pairs of ids, first << 32 | second
-        self.groups: list[str] = []
+        self.numbers = Rows(4)  # n_a, n_b, n_groups and n_links of each stretch; zeros: no tokens
+        self.links = Rows(1)  # of all stretches in turn: pairs of ids, first << 32 | second
+        self.groups: list[str] = []  # only if the table is spelled
 
     def stretches(self, text: str) -> list[str]:
         """``text`` after a space, in stretches that do not affect each other."""
@@ -73,73 +93,99 @@ class Aligner:
             return BORDER.split(" " + text)
         return [" " + part for part in text.split(" ")]
 
-    def _first_ends(self, stretch: str, ids: list[int], offsets: list[tuple[int, int]]) -> list[int]:
-        """The byte at which each token of the byte-level vocabulary ends."""
-        place = range(len(stretch) + 1) if stretch.isascii() else np.cumsum(
-            [0] + [len(c.encode()) for c in stretch]).tolist()
-        ends, at = [], 0
-        for k, (token, (_, end)) in enumerate(zip(ids, offsets)):
-            shared = k + 1 < len(ids) and offsets[k + 1][0] < end
-            at = at + len(self.first_bytes[token]) if shared else place[end]
-            ends.append(at)
-        return ends
-
-    def _second_ends(self, ids: list[int], ends: list[int], shift: int) -> list[int]:
-        """The same for the sentencepiece model, whose spans start ``shift`` bytes after the stretch."""
-        found, at = [], 0
-        for token, end in zip(ids, ends):
-            at = at + 1 if self.second.is_byte(token) else end + shift
-            found.append(at)
-        return found
+    def _first_ends(self, text: str, ids: list[int], offsets: list[tuple[int, int]]) -> np.ndarray:
+        """The byte at which each token of the byte-level vocabulary ends.
+
+        Character offsets give it, unless the next token starts with a character that this one holds too.
+        """
+        if text.isascii():
+            place = np.arange(len(text) + 1)
+        else:
+            code = np.frombuffer(text.encode("utf-32-le"), "<u4")
+            size = 1 + (code > 0x7F).astype(int) + (code > 0x7FF) + (code > 0xFFFF)
+            place = np.concatenate([[0], np.cumsum(size)])
+        begin, end = np.array(offsets, np.int64).reshape(-1, 2).T
+        shared = np.append(begin[1:] < end[:-1], False)
+        return self._refined(np.where(shared, 0, place[end]), shared,
+                             np.array([len(self.first_bytes[i]) for i in ids]))
+
+    @staticmethod
+    def _refined(coarse: np.ndarray, open_: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """Ends of tokens: ``coarse`` ones, and where ``open_`` the end before plus the token's bytes."""
+        sums = np.cumsum(size)
+        last = np.maximum.accumulate(np.where(open_, -1, np.arange(len(open_))))
+        known = np.where(last >= 0, coarse[last] - sums[last], 0)
+        return np.where(open_, known + sums, coarse)
 
     def add(self, stretches: list[str]) -> None:
-        """Align new stretches and keep the results in the table."""
-        encoded = self.first.encode_batch(stretches, add_special_tokens=False)
+        """Align new stretches and keep the results in the table.
+
+        They are encoded as one text. Those that end in white space would change there, and go alone.
+        """
+        ending = [s for s in stretches if s[-1] in WHITE_SPACE] if self.cuts else stretches
+        for stretch in ending:
+            self._add_block([stretch])
+        if self.cuts:
+            self._add_block([s for s in stretches if s[-1] not in WHITE_SPACE])
+
+    def _add_block(self, stretches: list[str]) -> None:
+        if not stretches:
+            return
+        text = "".join(stretches)
         # The model puts a space before what it gets. A letter takes that space, if it cannot join the rest.
-        lead, shift = ("a", -1) if self.cuts else ("", 1)
-        pieces = self.second.encode([lead + s[1 - len(lead):] for s in stretches],
-                                    return_type="proto", num_threads=1)
-        if len(self.places) + len(stretches) > len(self.numbers):
-            grown = np.zeros((2 * (len(self.places) + len(stretches)), 4), np.int64)
-            grown[:len(self.numbers)] = self.numbers
-            self.numbers = grown
-        for stretch, a, proto in zip(stretches, encoded, pieces):
-            b = [(p.id, p.end) for p in proto.pieces if p.end > len(lead)]
-            numbers, links, groups = self._align(stretch, a.ids, a.offsets, b, shift)
-            self.numbers[len(self.links)] = numbers
-            self.places[stretch] = len(self.links)
-            self.links.append(np.array(links, np.int64))
-            self.groups.append(groups)
-            self.held += 500 + 12 * len(stretch)
-
-    def _align(self, stretch: str, a_ids: list[int], offsets: list[tuple[int, int]],
-               b: list[tuple[int, int]], shift: int) -> tuple[tuple[int, ...], list[int], str]:
-        b_ids = [token for token, _ in b]
-        raw = stretch.encode()
+        lead = "a" if self.cuts else ""
+        encoded = self.first.encode(text, add_special_tokens=False)
+        pieces = self.second.encode(lead + text[1 - len(lead):], return_type="proto").pieces
+        a_ids, b = encoded.ids, [(p.id, p.end) for p in pieces if p.end > len(lead)]
+        b_ids, raw = [i for i, _ in b], text.encode()
         if (b"".join(map(self.first_bytes.__getitem__, a_ids)) != raw
                 or b"".join(map(self.second_bytes.__getitem__, b_ids)) != raw):
-            return (0, 0, 0, 0), [], ""
-        a_ends = self._first_ends(stretch, a_ids, offsets)
-        b_ends = self._second_ends(b_ids, [end for _, end in b], shift)
-        links, groups, i, j, i_from, j_from = [], [], 0, 0, 0, 0
-        while i < len(a_ids):
-            links.append(a_ids[i] << 32 | b_ids[j])
-            a_end, b_end = a_ends[i], b_ends[j]
-            i += a_end <= b_end
-            j += b_end <= a_end
-            if a_end == b_end:
-                groups.append(",".join(map(str, a_ids[i_from:i])) + "|"
-                              + ",".join(map(str, b_ids[j_from:j])))
-                i_from, j_from = i, j
-        return (len(a_ids), len(b_ids), len(groups), len(links)), links, ";".join(groups)
-
-    def place(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+            if len(stretches) > 1:  # look for the ones that a vocabulary changes
+                self._add_block(stretches[:len(stretches) // 2])
+                self._add_block(stretches[len(stretches) // 2:])
+            else:
+                self._keep(stretches, np.zeros((1, 4), np.int64), np.zeros(0, np.int64), [""])
+            return
+        a_end = self._first_ends(text, a_ids, encoded.offsets)
+        open_ = self.is_byte[b_ids]
+        b_end = self._refined(np.array([e for _, e in b]) + 1 - 2 * len(lead), open_,
+                              np.array([len(self.second_bytes[i]) for i in b_ids]))
+        stretch_end = np.cumsum([len(s.encode()) for s in stretches])
+        cuts, parts = np.intersect1d(a_end, b_end, True), np.union1d(a_end, b_end)
+
+        # Two tokens overlap in one part of the text, and each part lies in one token of both.
+        a, b_array = np.array(a_ids, np.int64), np.array(b_ids, np.int64)
+        links = a[np.searchsorted(a_end, parts)] << 32 | b_array[np.searchsorted(b_end, parts)]
+        numbers = np.stack([np.diff(np.searchsorted(x, stretch_end, "right"), prepend=0)
+                            for x in (a_end, b_end, cuts, parts)], axis=1)
+        groups = []
+        if self.spelled:
+            first, second = list(map(str, a_ids)), list(map(str, b_ids))
+            spelled, i, j = [], 0, 0
+            for i_to, j_to in zip((np.searchsorted(a_end, cuts) + 1).tolist(),
+                                  (np.searchsorted(b_end, cuts) + 1).tolist()):
+                spelled.append(",".join(first[i:i_to]) + "|" + ",".join(second[j:j_to]))
+                i, j = i_to, j_to
+            ends = np.cumsum(numbers[:, 2]).tolist()
+            groups = [";".join(spelled[i:j]) for i, j in zip([0, *ends], ends)]
+        self._keep(stretches, numbers, links, groups)
+
+    def _keep(self, stretches: list[str], numbers: np.ndarray, links: np.ndarray,
+              groups: list[str]) -> None:
+        self.places.update(zip(stretches, range(len(self.places), len(self.places) + len(stretches))))
+        self.numbers.append(numbers)
+        self.links.append(links[:, None])
+        self.groups += groups
+        self.held += 250 * len(stretches) + 12 * sum(map(len, stretches))
+
+    def place(self, texts: list[str | None], spelled: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """The places of all stretches of ``texts`` in the table, and each text's number of them.
 
-        A text without tokens has none: one that is null or empty, or that a vocabulary changes.
+        A text without tokens has none: one that is null or empty, or that a vocabulary changes. The
+        table holds the groups of tokens only if it is ``spelled``.
         """
-        if self.held > TABLE_BYTES:
-            self.clear()
+        if self.held > TABLE_BYTES or spelled and not self.spelled:
+            self.clear(spelled)
         split = [self.stretches(t) if t else [] for t in texts]
         new = set().union(*split) - self.places.keys()
         if new:
@@ -147,7 +193,7 @@ class Aligner:
         flat = np.fromiter((self.places[s] for part in split for s in part), np.int64)
         count = np.array([len(part) for part in split], np.int64)
         text = np.repeat(np.arange(len(texts)), count)
-        bad = np.bincount(text[self.numbers[flat, 0] == 0], minlength=len(texts)) > 0
+        bad = np.bincount(text[self.numbers.rows()[flat, 0] == 0], minlength=len(texts)) > 0
         return flat[~bad[text]], np.where(bad, 0, count)
 
 
@@ -188,9 +234,11 @@ def used_links(table: Aligner, flat: np.ndarray) -> tuple[np.ndarray, ...]:
     for all their links the place among the distinct pairs, which come last.
     """
     used, local = np.unique(flat, return_inverse=True)
-    links = [np.zeros(0, np.int64), *(table.links[i] for i in used.tolist())]
-    pairs, pair = np.unique(np.concatenate(links), return_inverse=True)
-    return local, np.array([len(x) for x in links[1:]], np.int64), pair, pairs
+    count = table.numbers.rows()[:, 3]
+    size = count[used]
+    at = np.repeat((np.cumsum(count) - count)[used], size) + _spread(size)
+    pairs, pair = np.unique(table.links.rows()[at, 0], return_inverse=True)
+    return local, size, pair, pairs
 
 
 def document_pairs(table: Aligner, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -258,7 +306,7 @@ def _columns(vocabularies: Vocabularies, known: Broadcast, number: int, last: bo
              texts: pa.Array) -> dict[str, object]:
     """Scores by the pairs in ``known``, and with the last of these the alignments."""
     table = vocabularies.aligner()
-    flat, count = table.place(texts.to_pylist())
+    flat, count = table.place(texts.to_pylist(), last)
     local, size, pair, pairs = used_links(table, flat)
     stored_pairs, documents, best = known.value
     at = np.minimum(np.searchsorted(stored_pairs, pairs), max(0, len(stored_pairs) - 1))
@@ -269,7 +317,7 @@ def _columns(vocabularies: Vocabularies, known: Broadcast, number: int, last: bo
     sums = _sums(_sums(score[pair], size)[local], count)
     made = {f"n_best_{number}": sums[:, 0], f"count_sum_{number}": sums[:, 1]}
     if last:
-        made |= zip(("n_a", "n_b", "n_groups", "n_links"), _sums(table.numbers[flat], count).T)
+        made |= zip(("n_a", "n_b", "n_groups", "n_links"), _sums(table.numbers.rows()[flat], count).T)
         ends = np.cumsum(count).tolist()
         made["groups"] = [";".join([table.groups[i] for i in flat[e - n:e].tolist()])
                           for e, n in zip(ends, count.tolist())]
