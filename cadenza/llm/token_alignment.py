@@ -27,6 +27,7 @@ from cadenza.llm.batches import stored, with_batch_columns
 from cadenza.llm.token_counts import WHITE, byte_characters
 
 TABLE_BYTES = 150_000_000  # about what a worker's table may take before it is emptied
+JOINED = 64  # new stretches encoded as one text
 PAIRS_AT_ONCE = 4_000_000  # token pairs whose counts are sent to the tasks together
 
 BORDER = re.compile(f"(?<=[^{WHITE}])(?= )")
@@ -72,6 +73,9 @@ class Aligner:
         self.is_byte = np.array([self.second.is_byte(i) for i in range(len(pieces))])
         self.second_bytes = [bytes([int(p[3:5], 16)]) if byte else p.replace(SPACE_MARK, " ").encode()
                              for p, byte in zip(pieces, self.is_byte)]
+        self.first_size = np.zeros(max(self.first_bytes) + 1, np.int64)
+        self.first_size[list(self.first_bytes)] = [len(raw) for raw in self.first_bytes.values()]
+        self.second_size = np.array([len(raw) for raw in self.second_bytes])
         # Whole texts are aligned at once if a vocabulary might join across the start of a space.
         self.cuts = (not any(SPACE_MARK in p.lstrip(SPACE_MARK) for p in pieces)
                      and spec["normalizer"] is None and spec["pre_tokenizer"]["type"] == "ByteLevel"
@@ -93,7 +97,7 @@ class Aligner:
             return BORDER.split(" " + text)
         return [" " + part for part in text.split(" ")]
 
-    def _first_ends(self, text: str, ids: list[int], offsets: list[tuple[int, int]]) -> np.ndarray:
+    def _first_ends(self, text: str, ids: list[int], offsets: np.ndarray) -> np.ndarray:
         """The byte at which each token of the byte-level vocabulary ends.
 
         Character offsets give it, unless the next token starts with a character that this one holds too.
@@ -104,10 +108,10 @@ class Aligner:
             code = np.frombuffer(text.encode("utf-32-le"), "<u4")
             size = 1 + (code > 0x7F).astype(int) + (code > 0x7FF) + (code > 0xFFFF)
             place = np.concatenate([[0], np.cumsum(size)])
-        begin, end = np.array(offsets, np.int64).reshape(-1, 2).T
+        begin, end = offsets.T
         shared = np.append(begin[1:] < end[:-1], False)
         return self._refined(np.where(shared, 0, place[end]), shared,
-                             np.array([len(self.first_bytes[i]) for i in ids]))
+                             self.first_size[ids])
 
     @staticmethod
     def _refined(coarse: np.ndarray, open_: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -120,7 +124,7 @@ class Aligner:
     def add(self, stretches: list[str]) -> None:
         """Align new stretches and keep the results in the table.
 
-        They are encoded as one text. Those that end in white space would change there, and go alone.
+        They are encoded joined to longer texts. Those that end in white space would change there, and go alone.
         """
         ending = [s for s in stretches if s[-1] in WHITE_SPACE] if self.cuts else stretches
         for stretch in ending:
@@ -134,10 +138,20 @@ class Aligner:
         text = "".join(stretches)
         # The model puts a space before what it gets. A letter takes that space, if it cannot join the rest.
         lead = "a" if self.cuts else ""
-        encoded = self.first.encode(text, add_special_tokens=False)
-        pieces = self.second.encode(lead + text[1 - len(lead):], return_type="proto").pieces
-        a_ids, b = encoded.ids, [(p.id, p.end) for p in pieces if p.end > len(lead)]
-        b_ids, raw = [i for i, _ in b], text.encode()
+        parts = ["".join(stretches[i:i + JOINED]) for i in range(0, len(stretches), JOINED)]
+        encoded = self.first.encode_batch(parts, add_special_tokens=False)
+        protos = self.second.encode([lead + p[1 - len(lead):] for p in parts], return_type="proto",
+                                    num_threads=1)
+        a_ids, offsets, b_ids, b_end, character, byte = [], [], [], [], 0, 1 - 2 * len(lead)
+        for part, first, second in zip(parts, encoded, protos):
+            a_ids += first.ids
+            offsets.append(np.array(first.offsets, np.int64).reshape(-1, 2) + character)
+            pieces = [p for p in second.pieces if p.end > len(lead)]
+            b_ids += [p.id for p in pieces]
+            b_end += [p.end + byte for p in pieces]
+            character += len(part)
+            byte += len(part.encode())
+        raw = text.encode()
         if (b"".join(map(self.first_bytes.__getitem__, a_ids)) != raw
                 or b"".join(map(self.second_bytes.__getitem__, b_ids)) != raw):
             if len(stretches) > 1:  # look for the ones that a vocabulary changes
@@ -146,18 +160,17 @@ class Aligner:
             else:
                 self._keep(stretches, np.zeros((1, 4), np.int64), np.zeros(0, np.int64), [""])
             return
-        a_end = self._first_ends(text, a_ids, encoded.offsets)
+        a_end = self._first_ends(text, a_ids, np.concatenate(offsets))
         open_ = self.is_byte[b_ids]
-        b_end = self._refined(np.array([e for _, e in b]) + 1 - 2 * len(lead), open_,
-                              np.array([len(self.second_bytes[i]) for i in b_ids]))
+        b_end = self._refined(np.array(b_end), open_, self.second_size[b_ids])
         stretch_end = np.cumsum([len(s.encode()) for s in stretches])
-        cuts, parts = np.intersect1d(a_end, b_end, True), np.union1d(a_end, b_end)
+        cuts, shares = np.intersect1d(a_end, b_end, True), np.union1d(a_end, b_end)
 
-        # Two tokens overlap in one part of the text, and each part lies in one token of both.
+        # Two tokens overlap in one share of the text, and each share lies in one token of both.
         a, b_array = np.array(a_ids, np.int64), np.array(b_ids, np.int64)
-        links = a[np.searchsorted(a_end, parts)] << 32 | b_array[np.searchsorted(b_end, parts)]
+        links = a[np.searchsorted(a_end, shares)] << 32 | b_array[np.searchsorted(b_end, shares)]
         numbers = np.stack([np.diff(np.searchsorted(x, stretch_end, "right"), prepend=0)
-                            for x in (a_end, b_end, cuts, parts)], axis=1)
+                            for x in (a_end, b_end, cuts, shares)], axis=1)
         groups = []
         if self.spelled:
             first, second = list(map(str, a_ids)), list(map(str, b_ids))

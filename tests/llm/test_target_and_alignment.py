@@ -13,7 +13,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
-import pyarrow as pa
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -131,7 +131,7 @@ def test_refined_cuts_of_shared_characters():
     with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
         table = token_alignment.Aligner(vocabulary, file.read())
     encoded = table.first.encode(" 日", add_special_tokens=False)
-    assert table._first_ends(" 日", encoded.ids, encoded.offsets).tolist() == [2, 3, 4]
+    assert table._first_ends(" 日", encoded.ids, np.array(encoded.offsets)).tolist() == [2, 3, 4]
 
 
 @pytest.mark.parametrize("limit", [2048, 6])
