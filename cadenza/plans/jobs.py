@@ -55,13 +55,6 @@ def namespace_folder(spark: SparkSession, namespace: str, name: str) -> str:
     return f"{namespace_location(spark, namespace).rstrip('/')}/_{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` once as Parquet under ``path`` and read it back, cutting its lineage: later
-    steps scan the columnar copy, and a lost executor does not send them back to the raw files."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def read_log_files(spark: SparkSession, log_root: str) -> DataFrame:
     """Every JSON log file under ``log_root`` with the log schema and its relative path."""
     configure(spark)
@@ -94,11 +87,11 @@ def build_star_rowwise(spark: SparkSession, song_root: str, log_root: str,
     # the fact then read that copy instead of parsing the JSON again.
     records = _with_record_numbers(spark, song_root,
                                    namespace_folder(spark, namespace, "raw_songs"))
-    events = materialize(read_log_files(spark, log_root),
-                         namespace_folder(spark, namespace, "raw_events"))
+    events = fsink.written_once(read_log_files(spark, log_root),
+                                namespace_folder(spark, namespace, "raw_events"))
     first = F.lit(0)
-    firsts = materialize(first_record_per_file(records),
-                         namespace_folder(spark, namespace, "first_records"))
+    firsts = fsink.written_once(first_record_per_file(records),
+                                namespace_folder(spark, namespace, "first_records"))
     songs = dims.build_songs_first_seen(records, firsts)
     artists = dims.build_artists_first_seen(records, firsts)
     users = dims.build_users_upserted(events, arrivals)
@@ -130,9 +123,9 @@ def _with_record_numbers(spark: SparkSession, song_root: str, path: str) -> Data
     df = (spark.read.schema(fsrc.SONG_SCHEMA).option("mode", "FAILFAST")
           .option("recursiveFileLookup", "true")
           .option("pathGlobFilter", "*.json").json(song_root))
-    scanned = materialize(df.select(*fsrc.SONG_SCHEMA.fieldNames(),
-                                    fsrc.relative_path(song_root).alias("file_path"),
-                                    *fsrc.read_order()), path)
+    scanned = fsink.written_once(df.select(*fsrc.SONG_SCHEMA.fieldNames(),
+                                           fsrc.relative_path(song_root).alias("file_path"),
+                                           *fsrc.read_order()), path)
     numbered = fsrc.line_positions(scanned, "record_no")
     return numbered.select(*fsrc.SONG_SCHEMA.fieldNames(), "file_path",
                            F.col("record_no").cast("int").alias("record_no"))
@@ -211,13 +204,13 @@ def build_star_lake(spark: SparkSession, song_root: str, log_root: str,
     songs by year and artist_id, artists and users unpartitioned, time and songplays by year
     and month; every write replaces the dataset. Returns songplays read back by its root.
     ``repeat_shared_times`` repeats fact rows (see build_songplays_lake). Each raw input is
-    parsed once and kept as Parquet in a work folder."""
+    parsed once and kept as Parquet in a work folder. Without it, time has one row per start time."""
     out = LakeLayout(output_root)
     parsed = work_folder(spark, "lake_input")
-    song_data = materialize(fsrc.with_expected_columns(
+    song_data = fsink.written_once(fsrc.with_expected_columns(
         fsrc.read_json_tree_inferred(spark, song_root, "song_data", 3),
         fsrc.SONG_SCHEMA).select(*fsrc.SONG_SCHEMA.fieldNames()), f"{parsed}/songs")
-    log_data = materialize(fsrc.with_expected_columns(fsrc.read_json_inferred(
+    log_data = fsink.written_once(fsrc.with_expected_columns(fsrc.read_json_inferred(
         spark, f"{log_root.rstrip('/')}/log_data/*/*/*.json"),
         LOG_SCHEMA).select(*LOG_SCHEMA.fieldNames()), f"{parsed}/events")
     song_rows = dims.build_songs_distinct(song_data)
@@ -226,6 +219,8 @@ def build_star_lake(spark: SparkSession, song_root: str, log_root: str,
     fsink.write_parquet(artist_rows, out.path("artists"))
     fsink.write_parquet(dims.build_users_distinct(log_data), out.path("users"))
     time_rows = dims.build_time_per_play(log_data)
+    if not repeat_shared_times:
+        time_rows = time_rows.distinct()
     fsink.write_partitioned(time_rows, out.path("time"), ["year", "month"])
     songs = fsrc.read_parquet(spark, out.path("songs"), schema=song_rows.schema)
     artists = fsrc.read_parquet(spark, out.path("artists"), schema=artist_rows.schema)
@@ -241,12 +236,13 @@ def build_star_staged(spark: SparkSession, song_root: str, log_root: str, rules:
                       namespace: str, file_format: str = "json",
                       create: bool = True, run_date: str | None = None,
                       json_paths: list[str] | None = None, delimiter: str = ",",
-                      skip: int = 1) -> DataFrame:
+                      skip: int = 1, require_rows: bool = False) -> DataFrame:
     """One hourly run: stage events and songs, append the hashed-key fact, replace users,
     songs, artists and time, then run every quality rule in check order and fail on the
     first that does not pass. With ``run_date`` only that day's log files are staged. The
     format and its options are those of :func:`cadenza.plans.staging.log_batch`. An unknown
-    format, or a folder without files to load, fails before any table changes."""
+    format, or a folder without files to load, fails before any table changes. With
+    ``require_rows`` a run that leaves a star table empty fails as well."""
     events = staging.log_batch(spark, log_root, file_format, run_date, json_paths, delimiter, skip)
     songs = fsrc.stage_json_auto(spark, song_root, STAGING_SONGS, recursive=True)
     for batch, root in ((events, log_root), (songs, song_root)):
@@ -275,6 +271,8 @@ def build_star_staged(spark: SparkSession, song_root: str, log_root: str, rules:
     # The stored fact also holds the plays of earlier runs, and time has a row for each of them.
     load_replace(spark, dims.build_time_from_fact(spark.table(t["songplays"])), t["time"])
     stored = {n: spark.table(t[n]) for n in STAR_TABLES}
+    if require_rows:
+        quality.enforce(quality.check_not_empty(stored), order="table_name")
     quality.register_star(spark, stored)
     try:
         quality.enforce(quality.run_scalar_checks(spark, quality.rules_from_table(rules)))
@@ -291,8 +289,8 @@ def build_serving_tables(spark: SparkSession, csv_root: str, output_root: str,
     """Merge every CSV export under ``csv_root``, write the quoted 11-column extract, build
     the three serving tables (a repeated key overwrites) and answer one lookup per table,
     for the key of the first record. Returns the extract read back and the three answers."""
-    scanned = materialize(fsrc.read_event_csv(spark, csv_root, with_order=True),
-                          f"{output_root.rstrip('/')}/_records-{uuid.uuid4().hex[:12]}")
+    scanned = fsink.written_once(fsrc.read_event_csv(spark, csv_root, with_order=True),
+                                 f"{output_root.rstrip('/')}/_records-{uuid.uuid4().hex[:12]}")
     records = fsrc.line_positions(scanned, "line_no")
     extract = serving.build_event_extract(
         has_artist(records).withColumnRenamed("_file", "file_name"), keep_order=True)

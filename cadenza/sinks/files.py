@@ -13,6 +13,13 @@ QUOTED_CSV = {"header": "true", "quoteAll": "true", "quote": '"', "escape": '"',
               "lineSep": "\r\n", "encoding": "UTF-8"}
 
 
+def written_once(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written as Parquet to a new ``path`` and read back, which cuts its lineage: later steps
+    scan the columnar copy, and a lost executor does not send them back to the raw input."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_parquet(df: DataFrame, path: str) -> None:
     """Replace an unpartitioned dataset."""
     df.write.mode("overwrite").parquet(path)

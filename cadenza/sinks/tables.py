@@ -6,6 +6,9 @@ therefore writes the converted batch to a fresh folder first (any value that doe
 fails the job there, with the table untouched) and then points the table at that folder, which
 empties and refills it in one catalog change. Appends go through Spark's job commit, so a
 failed append adds nothing.
+
+The folder before stays for queries that still read it. Older ones are removed if this process
+wrote them; folders of other processes are left to whoever looks after the storage.
 """
 
 from __future__ import annotations
@@ -19,6 +22,12 @@ from cadenza.operators.conform import conform
 from cadenza.specs import TableSpec
 
 
+# Earlier contents of a table that stay after a replace load.
+KEPT_VERSIONS = 1
+# Folders that replace loads of this process wrote, by table, oldest first.
+_written_versions: dict[str, list[str]] = {}
+
+
 def _quote(path: str) -> str:
     return path.replace("'", "\\'")
 
@@ -85,6 +94,15 @@ def load_replace(spark: SparkSession, df: DataFrame, table: str,
     rows.write.parquet(target)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{_quote(target)}'")
     spark.sql(f"REFRESH TABLE {table}")
+    versions = _written_versions.setdefault(table, [])
+    versions.append(target)
+    while len(versions) > 1 + KEPT_VERSIONS:
+        _remove_folder(spark, versions.pop(0))
+
+
+def _remove_folder(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def write_clustered(df: DataFrame, table: str, distribution: str | None,

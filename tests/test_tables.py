@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from cadenza.operators.dedup import first_per_key, last_per_key, latest_per_key
 from cadenza.operators.preview import preview
 from cadenza.plans.jobs import new_namespace
 from cadenza.plans.storage import EMBEDDED_DERBY_DRIVER, publish_jdbc
-from cadenza.sinks.tables import reset_tables, write_clustered
+from cadenza.sinks.tables import load_replace, namespace_location, reset_tables, write_clustered
 from cadenza.specs import ROWWISE_STAR
 
 
@@ -24,6 +27,26 @@ def test_reset_drops_and_recreates(spark):
     assert spark.table(f"{namespace}.users").count() == 0
 
 
+def test_replace_loads_keep_the_contents_before_and_remove_older_ones(spark):
+    namespace = new_namespace(spark, "versions")
+    reset_tables(spark, namespace, {"users": ROWWISE_STAR["users"]})
+    root = f"{namespace_location(spark, namespace)}/users".removeprefix("file:")
+
+    def rows(n, level="free"):
+        return spark.range(n).selectExpr("id AS user_id", "'a' AS first_name", "'b' AS last_name",
+                                         "'F' AS gender", f"'{level}' AS level")
+
+    for n in range(1, 11):
+        load_replace(spark, rows(n), f"{namespace}.users", ROWWISE_STAR["users"])
+        assert spark.table(f"{namespace}.users").count() == n
+    stored = sorted(f for f in os.listdir(root) if os.listdir(f"{root}/{f}"))
+    assert len(stored) == 2
+    with pytest.raises(Exception, match="required"):
+        load_replace(spark, rows(3).withColumn("user_id", F.lit(None)), f"{namespace}.users",
+                     ROWWISE_STAR["users"])
+    assert set(stored) <= set(os.listdir(root)) and spark.table(f"{namespace}.users").count() == 10
+
+
 def test_clustered_table_is_bucketed_and_sorted(spark):
     namespace = new_namespace(spark, "wh")
     df = spark.range(200).select(F.col("id").alias("songplay_id"),
