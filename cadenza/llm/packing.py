@@ -27,6 +27,7 @@ WINDOW = 100_000
 
 PIECES = ("doc_id long, piece int, piece_start long, piece_length int, "
           "sequence_id long, capacity int, position int")
+TEXT_KEY = "text_key"
 
 
 def word_count(text: str = "text") -> F.Column:
@@ -95,15 +96,18 @@ def _pack_rows(rows: DataFrame, measure: Callable[[], Callable[[pd.DataFrame], o
     """Packs rows with a doc_id; each task calls ``measure`` for what finds the lengths of a batch.
 
     Measuring and packing share a Python worker, as a second one for each task would need its own memory.
+    A text_key in ``rows`` is handed on to the pieces.
     """
     largest = max(capacities)
+    keyed = TEXT_KEY in rows.columns
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         next_id = TaskContext.get().partitionId() << 40
         held: list[pd.DataFrame] = []
         lengths = measure()
         for batch in batches:
-            held.append(pd.DataFrame({"doc_id": batch.doc_id, "n": lengths(batch)}))
+            key = {TEXT_KEY: batch[TEXT_KEY]} if keyed else {}
+            held.append(pd.DataFrame({"doc_id": batch.doc_id, "n": lengths(batch)} | key))
             if sum(map(len, held)) >= WINDOW:
                 made, next_id = packed(pd.concat(held), next_id)
                 held = []
@@ -119,19 +123,22 @@ def _pack_rows(rows: DataFrame, measure: Callable[[], Callable[[pd.DataFrame], o
         size = np.minimum(n[row] - piece * largest, largest)
         order = np.argsort(-size, kind="stable")
         sequence, position, capacity = best_fit(size[order], capacities)
+        key = {TEXT_KEY: window[TEXT_KEY].array[row[order]]} if keyed else {}
         return pd.DataFrame({
             "doc_id": window.doc_id.array[row[order]], "piece": piece[order],
             "piece_start": piece[order] * largest, "piece_length": size[order],
             "sequence_id": next_id + sequence, "capacity": capacity[sequence],
-            "position": position}), next_id + len(capacity)
+            "position": position} | key), next_id + len(capacity)
 
-    return rows.mapInPandas(pack, PIECES)
+    return rows.mapInPandas(pack, PIECES + f", {TEXT_KEY} long" * keyed)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Packs whole texts measured in tokens, each followed by an end id, as token files hold them.
 
     The vocabulary must be one that drops white space. A null or empty text has the end id only.
+    text_key, the xxhash64 of doc_id and text, tells which text a piece is of where a doc_id has several,
+    as in a mix that takes parts of it.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -140,5 +147,6 @@ def pack_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         words = WordEncoder(vocabulary.value)  # its table is freed with the task
         return lambda batch: np.array(words.counts(list(batch.text)), np.int64) + 1
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"),
+                        F.xxhash64("doc_id", "text").alias(TEXT_KEY))
     return _pack_rows(texts, measure, CAPACITIES)

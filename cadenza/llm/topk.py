@@ -9,6 +9,7 @@ others, which then rule out most of their boxes at once.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -118,12 +119,20 @@ def search_tree(tree: Tree, query_ids: np.ndarray, queries: np.ndarray, k: int,
 
 
 def _matrix(vectors: pd.Series, width: int, exact: bool) -> np.ndarray:
+    """Whole numbers as doubles if these hold all products exactly, else as Python's integers."""
     matrix = np.zeros((len(vectors), width), float if exact else object)
     for i, vector in enumerate(vectors):
         matrix[i, :len(vector)] = vector if exact else [int(x) for x in vector]
     return matrix
 
 
+def _rounded(vector: np.ndarray, scale: int) -> np.ndarray | list[int]:
+    """floor(scale * x) of each component; doubles as large as 2**53 are whole numbers already."""
+    if np.abs(vector).max(initial=0) < 2.0 ** 1000:
+        return np.floor(vector * scale)
+    return [int(x) * scale if abs(x) >= 2.0 ** 53 else math.floor(x * scale) for x in vector.tolist()]
+
+
 def _each(count: int) -> F.Column:
     """A row for each number below ``count``."""
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
@@ -134,15 +143,13 @@ def top_products(vectors: DataFrame, is_query: F.Column, k: int = 5, scale: int
 
     ``vectors`` has vec_id and embedding; each component x counts as floor(scale * x). Returns query_id,
     rank (from 1), vec_id and score; ties go to the smaller vec_id. Rows take no part without a vec_id,
-    or if the vector is null or has a component that is null, not finite or too large for a 64-bit
-    integer. A shorter vector is filled up with zeros. Repeated rows are one. Scores beyond 64 bits
+    or if the vector is null or has a component that is null or not finite. A shorter vector is filled up with zeros. Repeated rows are one. Scores beyond 64 bits
     become the largest or smallest such number. Other columns are ignored.
     """
     component = F.col("embedding").cast("array<double>")
     rows = vectors.where(F.col("vec_id").isNotNull() & F.coalesce(F.forall(
-        component, lambda x: F.coalesce(F.abs(x) < 2.0 ** 62 / scale, F.lit(False))), F.lit(False))
-    ).select(F.col("vec_id").cast("long").alias("vec_id"), F.transform(
-        component, lambda x: F.floor(x * scale).cast("long")).alias("v"), is_query.alias("asks"))
+        component, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))), F.lit(False))
+    ).select(F.col("vec_id").cast("long").alias("vec_id"), component.alias("v"), is_query.alias("asks"))
     count, asking = rows.agg(F.count("*"), F.count_if("asks")).first()
     tasks = 4 * vectors.sparkSession.sparkContext.defaultParallelism
     shards = max(1, -(-count // SHARD_ROWS), min(tasks, count // 1024))
@@ -151,10 +158,11 @@ def top_products(vectors: DataFrame, is_query: F.Column, k: int = 5, scale: int
     def search(shard: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if not len(shard) or not len(asked):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+        shard, asked = (t.assign(v=[_rounded(v, scale) for v in t.v]) for t in (shard, asked))
         shard = shard[~pd.Series([(i, tuple(v)) for i, v in zip(shard.vec_id, shard.v)]).duplicated()
                       .to_numpy()]
         width = max(max(map(len, shard.v)), max(map(len, asked.v)))
-        largest = [max((abs(int(x)) for v in t.v for x in (v.min(initial=0), v.max(initial=0))))
+        largest = [max(abs(int(x)) for v in t.v for x in (min(v, default=0), max(v, default=0)))
                    for t in (shard, asked)]
         exact = max(width, 1) * largest[0] * largest[1] < 1 << 53
         tree = build_tree(shard.vec_id.to_numpy(), _matrix(shard.v, width, exact))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import numpy as np
 import pandas as pd
 import pytest
+from tokenizers import Tokenizer
 
-from cadenza.llm import mixing, near_dups, quality_model, topk
+from cadenza.llm import mixing, near_dups, packing, quality_model, topk
+from cadenza.llm.batches import stored
 from cadenza.llm.components import components
 
 DOCS = "doc_id long, text string, source string, component_id string"
@@ -108,6 +111,45 @@ def test_top_products_equal_brute_force(spark):
     assert {(r.query_id, r.rank, r.vec_id, r.score) for r in found} == expected
 
 
+def test_top_products_of_several_shards_and_huge_components(spark, monkeypatch):
+    monkeypatch.setattr(topk, "SHARD_ROWS", 500)
+    monkeypatch.setattr(topk, "QUERY_ROWS", 20)
+    random_ = np.random.default_rng(6)
+    vectors = {i: random_.normal(size=4).tolist() for i in range(3000)}
+    vectors |= {3000: [2.0 ** 54, 0.0, 0.0, 1.0], 3001: [-2.0 ** 60, 1.5, 0.0, 0.0]}
+    frame = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    found = topk.top_products(frame, frame.vec_id % 50 == 0).collect()
+    whole = {i: [int(np.floor(256 * x)) for x in v] for i, v in vectors.items()}
+    largest = (1 << 63) - 1
+    expected = set()
+    for q in range(0, 3001, 50):
+        scores = sorted((-sum(a * b for a, b in zip(whole[q], w)), i) for i, w in whole.items() if i != q)
+        expected |= {(q, rank + 1, i, min(-s, largest)) for rank, (s, i) in enumerate(scores[:5])}
+    got = {(r.query_id, r.rank, r.vec_id, r.score) for r in found}
+    assert {r for r in got if r[0] != 3000} == {r for r in expected if r[0] != 3000}
+    assert {r[3] for r in got if r[0] == 3000} == {largest}  # beyond 64 bits all scores are equal
+
+
+def test_a_packed_mix_gives_back_every_sequence(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    rows = [(i, " ".join(f"w{i} t{j}" for j in range(20 + i % 90)), "a" if i % 9 else "b", "x")
+            for i in range(120)]
+    mixed = stored(mixing.mixed_texts(spark.createDataFrame(rows, DOCS)), "mix")
+    texts = {r.k: r.text for r in mixed.selectExpr("xxhash64(doc_id, text) AS k", "text").collect()}
+    pieces = packing.pack_documents(mixed, path).collect()
+    assert len(texts) > len({r.doc_id for r in pieces})  # some documents are there in several forms
+    sequences = {}
+    for r in sorted(pieces, key=lambda r: (r.sequence_id, r.position)):
+        ids = library.encode(texts[r.text_key], add_special_tokens=False).ids + [1]
+        sequence = sequences.setdefault(r.sequence_id, [])
+        assert len(sequence) == r.position
+        sequence += ids[r.piece_start:r.piece_start + r.piece_length]
+        assert len(sequence) <= r.capacity
+    total = sum(len(library.encode(r.text, add_special_tokens=False).ids) + 1 for r in mixed.collect())
+    assert sum(map(len, sequences.values())) == total
+
+
 def test_mix_meets_targets_and_limits(spark):
     rows = [(i, "w " * (40 + i % 90), "a" if i % 3 else "b", "x") for i in range(400)]
     rows += [(900, "tiny source", None, "x"), (901, None, "a", "x")]
