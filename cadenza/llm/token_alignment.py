@@ -164,7 +164,9 @@ class Aligner:
         open_ = self.is_byte[b_ids]
         b_end = self._refined(np.array(b_end), open_, self.second_size[b_ids])
         stretch_end = np.cumsum([len(s.encode()) for s in stretches])
-        cuts, shares = np.intersect1d(a_end, b_end, True), np.union1d(a_end, b_end)
+        every = np.sort(np.concatenate([a_end, b_end]), kind="stable")
+        both = every[1:] == every[:-1]
+        cuts, shares = every[1:][both], every[np.append(True, ~both)]
 
         # Two tokens overlap in one share of the text, and each share lies in one token of both.
         a, b_array = np.array(a_ids, np.int64), np.array(b_ids, np.int64)
