@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -146,9 +147,10 @@ class Aligner:
         for part, first, second in zip(parts, encoded, protos):
             a_ids += first.ids
             offsets.append(np.array(first.offsets, np.int64).reshape(-1, 2) + character)
-            pieces = [p for p in second.pieces if p.end > len(lead)]
-            b_ids += [p.id for p in pieces]
-            b_end += [p.end + byte for p in pieces]
+            piece_end = [p.end + byte for p in second.pieces]
+            own = bisect_right(piece_end, byte + 1) if lead else 0  # pieces of the letter in front
+            b_ids += [p.id for p in second.pieces][own:]
+            b_end += piece_end[own:]
             character += len(part)
             byte += len(part.encode())
         raw = text.encode()
