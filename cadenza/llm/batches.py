@@ -35,14 +35,14 @@ def without(df: DataFrame, names: list[str]) -> DataFrame:
 
 def with_batch_columns(df: DataFrame, column: str, schema: str,
                        compute: Callable[[pa.Array], dict[str, object]],
-                       drop_input: bool = False) -> DataFrame:
+                       drop_input: bool = False, kind: str = "string") -> DataFrame:
     """``df`` with the columns of ``schema``, worked out by ``compute`` from a whole ``column``.
 
-    ``compute`` gets the column's values of one batch and returns an array for each new column.
+    ``compute`` gets the column's values of one batch, cast to ``kind``, and returns an array for each new column.
     Columns of ``df`` with the new names are replaced.
     """
     new = StructType.fromDDL(schema)
-    source = df.withColumn("__input", F.col(column).cast("string"))
+    source = df.withColumn("__input", F.col(column).cast(kind))
     kept = without(source, new.names + ([column] if drop_input else []))
     out = StructType([f for f in kept.schema if f.name != "__input"] + list(new))
 

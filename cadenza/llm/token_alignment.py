@@ -5,7 +5,8 @@ character offsets and the model's spans cut a text coarsely. Where a character's
 several tokens, or a token stands for a single byte, the bytes that the tokens decode to refine the cuts.
 
 Neither vocabulary joins anything across the start of a space that follows other text. So a text is cut
-there, each distinct stretch is aligned once, and the texts' alignments are put together from these.
+there, each distinct stretch is aligned once, and the texts' alignments are put together from these. They are
+stored as links, so that corpus-wide counts and scores need no second look at the texts.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -37,17 +38,18 @@ SPACE_MARK = "▁"
 WHITE_SPACE = frozenset(filter(re.compile(f"[{WHITE}]").match, map(chr, range(0x3001))))
 COLUMNS = "n_a long, n_b long, n_groups long, n_links long, groups string"
 SCORES = "n_best_{0} long, count_sum_{0} long"
+LINKS = "__links"
 
 
 class Rows:
-    """A table of whole numbers that grows at its end."""
+    """An array that grows at its end."""
 
-    def __init__(self, width: int):
-        self.count, self.held = 0, np.zeros((1024, width), np.int64)
+    def __init__(self, kind: np.dtype | type):
+        self.count, self.held = 0, np.zeros(1024, kind)
 
     def append(self, rows: np.ndarray) -> None:
         if self.count + len(rows) > len(self.held):
-            grown = np.zeros((2 * (self.count + len(rows)), self.held.shape[1]), np.int64)
+            grown = np.zeros(2 * (self.count + len(rows)), self.held.dtype)
             grown[:self.count] = self.rows()
             self.held = grown
         self.held[self.count:self.count + len(rows)] = rows
@@ -77,18 +79,20 @@ class Aligner:
         self.first_size = np.zeros(max(self.first_bytes) + 1, np.int64)
         self.first_size[list(self.first_bytes)] = [len(raw) for raw in self.first_bytes.values()]
         self.second_size = np.array([len(raw) for raw in self.second_bytes])
+        # Two tokens that overlap, and which of them end with their common bytes: 1 the first, 2 the second.
+        self.link = np.dtype([("a", np.min_scalar_type(len(self.first_size))),
+                              ("b", np.min_scalar_type(len(pieces))), ("ends", "u1")])
         # Whole texts are aligned at once if a vocabulary might join across the start of a space.
         self.cuts = (not any(SPACE_MARK in p.lstrip(SPACE_MARK) for p in pieces)
                      and spec["normalizer"] is None and spec["pre_tokenizer"]["type"] == "ByteLevel"
                      and spec["pre_tokenizer"]["use_regex"])
         self.clear()
 
-    def clear(self, spelled: bool = False) -> None:
-        self.held, self.spelled = 0, spelled
+    def clear(self) -> None:
+        self.held = 0
         self.places: dict[str, int] = {}
-        self.numbers = Rows(4)  # n_a, n_b, n_groups and n_links of each stretch; zeros: no tokens
-        self.links = Rows(1)  # of all stretches in turn: pairs of ids, first << 32 | second
-        self.groups: list[str] = []  # only if the table is spelled
+        self.sizes = Rows(np.int64)  # links of each stretch; none: a vocabulary changes it
+        self.links = Rows(self.link)  # of all stretches in turn
 
     def stretches(self, text: str) -> list[str]:
         """``text`` after a space, in stretches that do not affect each other."""
@@ -160,58 +164,48 @@ class Aligner:
                 self._add_block(stretches[:len(stretches) // 2])
                 self._add_block(stretches[len(stretches) // 2:])
             else:
-                self._keep(stretches, np.zeros((1, 4), np.int64), np.zeros(0, np.int64), [""])
+                self._keep(stretches, np.zeros(1, np.int64), np.zeros(0, self.link))
             return
         a_end = self._first_ends(text, a_ids, np.concatenate(offsets))
         open_ = self.is_byte[b_ids]
         b_end = self._refined(np.array(b_end), open_, self.second_size[b_ids])
         stretch_end = np.cumsum([len(s.encode()) for s in stretches])
         every = np.sort(np.concatenate([a_end, b_end]), kind="stable")
-        both = every[1:] == every[:-1]
-        cuts, shares = every[1:][both], every[np.append(True, ~both)]
-
         # Two tokens overlap in one share of the text, and each share lies in one token of both.
-        a, b_array = np.array(a_ids, np.int64), np.array(b_ids, np.int64)
-        links = a[np.searchsorted(a_end, shares)] << 32 | b_array[np.searchsorted(b_end, shares)]
-        numbers = np.stack([np.diff(np.searchsorted(x, stretch_end, "right"), prepend=0)
-                            for x in (a_end, b_end, cuts, shares)], axis=1)
-        groups = []
-        if self.spelled:
-            first, second = list(map(str, a_ids)), list(map(str, b_ids))
-            spelled, i, j = [], 0, 0
-            for i_to, j_to in zip((np.searchsorted(a_end, cuts) + 1).tolist(),
-                                  (np.searchsorted(b_end, cuts) + 1).tolist()):
-                spelled.append(",".join(first[i:i_to]) + "|" + ",".join(second[j:j_to]))
-                i, j = i_to, j_to
-            ends = np.cumsum(numbers[:, 2]).tolist()
-            groups = [";".join(spelled[i:j]) for i, j in zip([0, *ends], ends)]
-        self._keep(stretches, numbers, links, groups)
-
-    def _keep(self, stretches: list[str], numbers: np.ndarray, links: np.ndarray,
-              groups: list[str]) -> None:
+        shares = every[np.append(True, every[1:] != every[:-1])]
+        a, b = np.searchsorted(a_end, shares), np.searchsorted(b_end, shares)
+        links = np.empty(len(shares), self.link)
+        links["a"], links["b"] = np.array(a_ids)[a], np.array(b_ids)[b]
+        links["ends"] = (a_end[a] == shares) + 2 * (b_end[b] == shares)
+        self._keep(stretches, np.diff(np.searchsorted(shares, stretch_end, "right"), prepend=0), links)
+
+    def _keep(self, stretches: list[str], sizes: np.ndarray, links: np.ndarray) -> None:
         self.places.update(zip(stretches, range(len(self.places), len(self.places) + len(stretches))))
-        self.numbers.append(numbers)
-        self.links.append(links[:, None])
-        self.groups += groups
-        self.held += 250 * len(stretches) + 12 * sum(map(len, stretches))
+        self.sizes.append(sizes)
+        self.links.append(links)
+        self.held += 150 * len(stretches) + 4 * sum(map(len, stretches))
 
-    def place(self, texts: list[str | None], spelled: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        """The places of all stretches of ``texts`` in the table, and each text's number of them.
+    def align(self, texts: pa.Array) -> dict[str, object]:
+        """The links of each text, in order.
 
-        A text without tokens has none: one that is null or empty, or that a vocabulary changes. The
-        table holds the groups of tokens only if it is ``spelled``.
+        A text without tokens has none: one that is null or empty, or that a vocabulary changes.
         """
-        if self.held > TABLE_BYTES or spelled and not self.spelled:
-            self.clear(spelled)
-        split = [self.stretches(t) if t else [] for t in texts]
+        if self.held > TABLE_BYTES:
+            self.clear()
+        split = [self.stretches(t) if t else [] for t in texts.to_pylist()]
         new = set().union(*split) - self.places.keys()
         if new:
             self.add(list(new))
         flat = np.fromiter((self.places[s] for part in split for s in part), np.int64)
         count = np.array([len(part) for part in split], np.int64)
-        text = np.repeat(np.arange(len(texts)), count)
-        bad = np.bincount(text[self.numbers.rows()[flat, 0] == 0], minlength=len(texts)) > 0
-        return flat[~bad[text]], np.where(bad, 0, count)
+        text = np.repeat(np.arange(len(split)), count)
+        sizes = self.sizes.rows()
+        bad = np.bincount(text[sizes[flat] == 0], minlength=len(split)) > 0
+        flat, count = flat[~bad[text]], np.where(bad, 0, count)
+        size = sizes[flat]
+        at = np.repeat((np.cumsum(sizes) - sizes)[flat], size) + _spread(size)
+        data, length = self.links.rows()[at].tobytes(), self.link.itemsize * _sums(size, count)
+        return {LINKS: pa.array([data[e - n:e] for e, n in zip(np.cumsum(length), length)], pa.binary())}
 
 
 @lru_cache(maxsize=1)
@@ -221,7 +215,7 @@ def aligner(vocabulary: str, model: bytes) -> Aligner:
 
 def _sums(values: np.ndarray, count: np.ndarray) -> np.ndarray:
     """Sums of successive ``count`` rows of ``values``."""
-    sums = np.concatenate([np.zeros_like(values[:1], shape=(1, *values.shape[1:])), values.cumsum(axis=0)])
+    sums = np.concatenate([np.zeros(1, np.int64), np.cumsum(values, dtype=np.int64)])
     ends = np.cumsum(count)
     return sums[ends] - sums[ends - count]
 
@@ -231,65 +225,71 @@ def _spread(count: np.ndarray) -> np.ndarray:
     return np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
 
 
-class Vocabularies:
-    """Both vocabularies on their way to the tasks."""
+def _unpacked(links: pa.Array, link: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """All links of a batch of texts, and each text's number of them."""
+    texts = links.to_pylist()
+    size = np.array([len(t) for t in texts], np.int64) // link.itemsize
+    return np.frombuffer(b"".join(texts), link), size
 
-    def __init__(self, spark: SparkSession, vocabulary_file: str, model_file: str):
-        with open(vocabulary_file, encoding="utf-8") as file:
-            vocabulary = file.read()
-        with open(model_file, "rb") as file:
-            self.files = spark.sparkContext.broadcast((vocabulary, file.read()))
 
-    def aligner(self) -> Aligner:
-        return aligner(*self.files.value)
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``values`` in order, and how often each occurs."""
+    values = np.sort(values)
+    first = np.flatnonzero(np.append(True, values[1:] != values[:-1])[:len(values)])
+    return values[first], np.diff(first, append=len(values))
 
 
-def used_links(table: Aligner, flat: np.ndarray) -> tuple[np.ndarray, ...]:
-    """What the stretches at ``flat`` link.
+def document_pairs(links: pa.Array, link: np.dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of linked ids in a batch of texts, and how many of the texts hold each."""
+    found, size = _unpacked(links, link)
+    a, b = (1 + int(found[name].max(initial=0)) for name in "ab")
+    text = np.repeat(np.arange(len(size)), size)
+    held, _ = _distinct((text * a + found["a"]) * b + found["b"])  # each pair once for a text
+    pairs, documents = _distinct(held % (a * b))
+    return pairs // b, pairs % b, documents
 
-    Returns for each of them its place among the distinct ones, for these their numbers of links, and
-    for all their links the place among the distinct pairs, which come last.
-    """
-    used, local = np.unique(flat, return_inverse=True)
-    count = table.numbers.rows()[:, 3]
-    size = count[used]
-    at = np.repeat((np.cumsum(count) - count)[used], size) + _spread(size)
-    pairs, pair = np.unique(table.links.rows()[at, 0], return_inverse=True)
-    return local, size, pair, pairs
-
-
-def document_pairs(table: Aligner, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of linked ids in ``texts``, and how many of the texts hold each."""
-    flat, count = table.place(texts)
-    local, size, pair, pairs = used_links(table, flat)
-    if not len(pairs):
-        return pairs, pairs
-    text = np.repeat(np.arange(len(texts)), count)
-    held = np.unique(text * len(size) + local)  # each stretch once for a text
-    text, local = held // len(size), held % len(size)
-    at = np.repeat((np.cumsum(size) - size)[local], size[local]) + _spread(size[local])
-    found = np.unique(np.repeat(text, size[local]) * len(pairs) + pair[at])
-    return pairs, np.bincount(found % len(pairs), minlength=len(pairs))
-
-
-def pair_counts(docs: DataFrame, vocabularies: Vocabularies) -> DataFrame:
+
+def pair_counts(aligned: DataFrame, link: np.dtype) -> DataFrame:
     """(a, b, documents, best) for all linked ids: how many documents hold the pair linked.
 
     best tells whether no other pair with the same a is in more documents.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs, documents = document_pairs(vocabularies.aligner(), batch["text"].to_pylist())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(pairs >> 32), pa.array(pairs & 0xFFFFFFFF), pa.array(documents)],
-                names=["a", "b", "documents"])
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, document_pairs(batch[LINKS], link))),
+                                             names=["a", "b", "documents"])
 
-    found = docs.select(F.col("text").cast("string")).mapInArrow(
-        count, "a long, b long, documents long").groupBy("a", "b").agg(F.sum("documents").alias("documents"))
+    found = aligned.select(LINKS).mapInArrow(count, "a long, b long, documents long").groupBy(
+        "a", "b").agg(F.sum("documents").alias("documents"))
     most = F.max("documents").over(Window.partitionBy("a"))  # no more rows than the second has tokens
     return found.withColumn("best", F.col("documents") == most)
 
 
+def spelled_groups(found: np.ndarray, size: np.ndarray) -> list[str]:
+    """The groups of tokens of texts with ``size`` links each, written as ``align_tokens`` describes."""
+    a_last, b_last, last = found["ends"] & 1 > 0, found["ends"] & 2 > 0, found["ends"] == 3
+    group = np.cumsum(last) - last
+    a_group, b_group = group[a_last], group[b_last]
+    groups = int(last.sum())
+    a_until = np.cumsum(np.bincount(a_group, minlength=groups))
+    b_until = np.append(0, np.cumsum(np.bincount(b_group, minlength=groups)))
+    a_at = np.arange(len(a_group)) + b_until[a_group]
+    b_at = np.arange(len(b_group)) + a_until[b_group]
+
+    token, mark = np.empty(len(a_at) + len(b_at), np.uint32), np.empty(len(a_at) + len(b_at), np.uint8)
+    token[a_at], token[b_at] = found["a"][a_last], found["b"][b_last]
+    mark[a_at] = np.where(last[a_last], ord("|"), ord(","))
+    mark[b_at] = np.where(last[b_last], ord(";"), ord(","))
+    power = 10 ** np.arange(len(str(token.max(initial=0))) - 1, -1, -1, dtype=np.uint32)
+    written = np.concatenate([token[:, None] // power % 10 + ord("0"), mark[:, None]], axis=1, dtype=np.uint8,
+                             casting="unsafe")
+    shown = np.ones(written.shape, bool)
+    shown[:, :-2] = token[:, None] >= power[:-1]
+    data = written[shown].tobytes().decode()
+    length = _sums(shown.sum(axis=1), _sums(a_last, size) + _sums(b_last, size))
+    return [data[e - n:max(e - n, e - 1)] for e, n in zip(np.cumsum(length).tolist(), length.tolist())]
+
+
 def align_tokens(docs: DataFrame, vocabulary_file: str, model_file: str) -> DataFrame:
     """``docs`` with the alignment of each text's tokens under both vocabularies, instead of the text.
 
@@ -301,11 +301,17 @@ def align_tokens(docs: DataFrame, vocabulary_file: str, model_file: str) -> Data
     byte for byte, have no tokens. Each row counts as a document.
     """
     spark = docs.sparkSession
-    vocabularies = Vocabularies(spark, vocabulary_file, model_file)
-    counts = stored(pair_counts(docs, vocabularies), "pairs")
+    with open(vocabulary_file, encoding="utf-8") as file:
+        vocabulary = file.read()
+    with open(model_file, "rb") as file:
+        model = file.read()
+    link = Aligner(vocabulary, model).link
+    files = spark.sparkContext.broadcast((vocabulary, model))
+    aligned = stored(with_batch_columns(docs, "text", f"{LINKS} binary",
+                                        lambda texts: aligner(*files.value).align(texts), True), "links")
+    counts = stored(pair_counts(aligned, link), "pairs")
     parts = max(1, -(-counts.count() // PAIRS_AT_ONCE))
     part = F.pmod(F.xxhash64("a", "b"), F.lit(parts))
-    aligned = docs
     for number in range(parts):
         chosen = counts.where(part == number).select(
             (F.shiftleft("a", 32) + F.col("b")).alias("pair"), "documents", F.col("best").cast("long")
@@ -313,29 +319,25 @@ def align_tokens(docs: DataFrame, vocabulary_file: str, model_file: str) -> Data
         known = spark.sparkContext.broadcast(np.stack([c.to_numpy() for c in chosen.columns]))
         last = number == parts - 1
         aligned = with_batch_columns(
-            aligned, "text", SCORES.format(number) + f", {COLUMNS}" * last,
-            partial(_columns, vocabularies, known, number, last), last)
+            aligned, LINKS, SCORES.format(number) + f", {COLUMNS}" * last,
+            partial(_columns, link, known, number, last), last, "binary")
     scores = {name: sum(F.col(f"{name}_{i}") for i in range(parts)) for name in ("n_best", "count_sum")}
     return aligned.withColumns(scores).drop(*[f"{name}_{i}" for name in scores for i in range(parts)])
 
 
-def _columns(vocabularies: Vocabularies, known: Broadcast, number: int, last: bool,
-             texts: pa.Array) -> dict[str, object]:
+def _columns(link: np.dtype, known: Broadcast, number: int, last: bool, links: pa.Array) -> dict[str, object]:
     """Scores by the pairs in ``known``, and with the last of these the alignments."""
-    table = vocabularies.aligner()
-    flat, count = table.place(texts.to_pylist(), last)
-    local, size, pair, pairs = used_links(table, flat)
+    found, size = _unpacked(links, link)
+    pairs, pair = np.unique(found["a"].astype(np.int64) << 32 | found["b"], return_inverse=True)
     stored_pairs, documents, best = known.value
     at = np.minimum(np.searchsorted(stored_pairs, pairs), max(0, len(stored_pairs) - 1))
-    score = np.zeros((len(pairs), 2), np.int64)
+    score = np.zeros((2, len(pairs)), np.int64)
     if len(stored_pairs):
         hit = stored_pairs[at] == pairs
-        score[hit] = np.stack([best[at[hit]], documents[at[hit]]], axis=1)
-    sums = _sums(_sums(score[pair], size)[local], count)
-    made = {f"n_best_{number}": sums[:, 0], f"count_sum_{number}": sums[:, 1]}
+        score[:, hit] = best[at[hit]], documents[at[hit]]
+    made = {f"n_best_{number}": _sums(score[0][pair], size), f"count_sum_{number}": _sums(score[1][pair], size)}
     if last:
-        made |= zip(("n_a", "n_b", "n_groups", "n_links"), _sums(table.numbers.rows()[flat], count).T)
-        ends = np.cumsum(count).tolist()
-        made["groups"] = [";".join([table.groups[i] for i in flat[e - n:e].tolist()])
-                          for e, n in zip(ends, count.tolist())]
+        made |= {"n_a": _sums(found["ends"] & 1, size), "n_b": _sums(found["ends"] >> 1, size),
+                 "n_groups": _sums(found["ends"] == 3, size), "n_links": size,
+                 "groups": spelled_groups(found, size)}
     return made
