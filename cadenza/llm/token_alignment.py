@@ -14,8 +14,10 @@ from __future__ import annotations
 import json
 import re
 from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,7 @@ from cadenza.llm.batches import stored, with_batch_columns
 from cadenza.llm.token_counts import WHITE, byte_characters
 
 TABLE_BYTES = 150_000_000  # about what a worker's table may take before it is emptied
-JOINED = 64  # new stretches encoded as one text
+JOINED = 256  # new stretches encoded as one text
 PAIRS_AT_ONCE = 4_000_000  # token pairs whose counts are sent to the tasks together
 
 BORDER = re.compile(f"(?<=[^{WHITE}])(?= )")
@@ -90,9 +92,10 @@ class Aligner:
 
     def clear(self) -> None:
         self.held = 0
-        self.places: dict[str, int] = {}
+        self.places = defaultdict(count().__next__)  # a number for each stretch, in order of appearance
         self.sizes = Rows(np.int64)  # links of each stretch; none: a vocabulary changes it
-        self.links = Rows(self.link)  # of all stretches in turn
+        self.starts = Rows(np.int64)  # the first of them
+        self.links = Rows(self.link)
 
     def stretches(self, text: str) -> list[str]:
         """``text`` after a space, in stretches that do not affect each other."""
@@ -131,26 +134,32 @@ class Aligner:
 
         They are encoded joined to longer texts. Those that end in white space would change there, and go alone.
         """
-        ending = [s for s in stretches if s[-1] in WHITE_SPACE] if self.cuts else stretches
-        for stretch in ending:
-            self._add_block([stretch])
-        if self.cuts:
-            self._add_block([s for s in stretches if s[-1] not in WHITE_SPACE])
+        alone = np.array([not self.cuts or s[-1] in WHITE_SPACE for s in stretches])
+        order = np.argsort(~alone, kind="stable")
+        first, ending = self.links.count, int(alone.sum())
+        sizes = np.concatenate([self._add_block([stretches[i]]) for i in order[:ending]]
+                               + [self._add_block([stretches[i] for i in order[ending:]])])
+        back = np.argsort(order)
+        self.sizes.append(sizes[back])
+        self.starts.append((first + np.cumsum(sizes) - sizes)[back])
+        self.held += 150 * len(stretches) + 4 * sum(map(len, stretches))
 
-    def _add_block(self, stretches: list[str]) -> None:
+    def _add_block(self, stretches: list[str]) -> np.ndarray:
+        """Keep the links of ``stretches``, which are encoded together, and return how many each has."""
         if not stretches:
-            return
+            return np.zeros(0, np.int64)
         text = "".join(stretches)
         # The model puts a space before what it gets. A letter takes that space, if it cannot join the rest.
         lead = "a" if self.cuts else ""
         parts = ["".join(stretches[i:i + JOINED]) for i in range(0, len(stretches), JOINED)]
-        encoded = self.first.encode_batch(parts, add_special_tokens=False)
+        # One at a time, as a batch would use threads that other tasks need.
+        encoded = [self.first.encode(p, add_special_tokens=False) for p in parts]
         protos = self.second.encode([lead + p[1 - len(lead):] for p in parts], return_type="proto",
                                     num_threads=1)
         a_ids, offsets, b_ids, b_end, character, byte = [], [], [], [], 0, 1 - 2 * len(lead)
         for part, first, second in zip(parts, encoded, protos):
             a_ids += first.ids
-            offsets.append(np.array(first.offsets, np.int64).reshape(-1, 2) + character)
+            offsets.append(np.fromiter(chain.from_iterable(first.offsets), np.int64) + character)
             piece_end = [p.end + byte for p in second.pieces]
             own = bisect_right(piece_end, byte + 1) if lead else 0  # pieces of the letter in front
             b_ids += [p.id for p in second.pieces][own:]
@@ -160,13 +169,11 @@ class Aligner:
         raw = text.encode()
         if (b"".join(map(self.first_bytes.__getitem__, a_ids)) != raw
                 or b"".join(map(self.second_bytes.__getitem__, b_ids)) != raw):
-            if len(stretches) > 1:  # look for the ones that a vocabulary changes
-                self._add_block(stretches[:len(stretches) // 2])
-                self._add_block(stretches[len(stretches) // 2:])
-            else:
-                self._keep(stretches, np.zeros(1, np.int64), np.zeros(0, self.link))
-            return
-        a_end = self._first_ends(text, a_ids, np.concatenate(offsets))
+            if len(stretches) == 1:
+                return np.zeros(1, np.int64)
+            half = len(stretches) // 2  # look for the ones that a vocabulary changes
+            return np.concatenate([self._add_block(stretches[:half]), self._add_block(stretches[half:])])
+        a_end = self._first_ends(text, a_ids, np.concatenate(offsets).reshape(-1, 2))
         open_ = self.is_byte[b_ids]
         b_end = self._refined(np.array(b_end), open_, self.second_size[b_ids])
         stretch_end = np.cumsum([len(s.encode()) for s in stretches])
@@ -177,13 +184,8 @@ class Aligner:
         links = np.empty(len(shares), self.link)
         links["a"], links["b"] = np.array(a_ids)[a], np.array(b_ids)[b]
         links["ends"] = (a_end[a] == shares) + 2 * (b_end[b] == shares)
-        self._keep(stretches, np.diff(np.searchsorted(shares, stretch_end, "right"), prepend=0), links)
-
-    def _keep(self, stretches: list[str], sizes: np.ndarray, links: np.ndarray) -> None:
-        self.places.update(zip(stretches, range(len(self.places), len(self.places) + len(stretches))))
-        self.sizes.append(sizes)
         self.links.append(links)
-        self.held += 150 * len(stretches) + 4 * sum(map(len, stretches))
+        return np.diff(np.searchsorted(shares, stretch_end, "right"), prepend=0)
 
     def align(self, texts: pa.Array) -> dict[str, object]:
         """The links of each text, in order.
@@ -193,18 +195,17 @@ class Aligner:
         if self.held > TABLE_BYTES:
             self.clear()
         split = [self.stretches(t) if t else [] for t in texts.to_pylist()]
-        new = set().union(*split) - self.places.keys()
-        if new:
-            self.add(list(new))
-        flat = np.fromiter((self.places[s] for part in split for s in part), np.int64)
-        count = np.array([len(part) for part in split], np.int64)
-        text = np.repeat(np.arange(len(split)), count)
-        sizes = self.sizes.rows()
-        bad = np.bincount(text[sizes[flat] == 0], minlength=len(split)) > 0
-        flat, count = flat[~bad[text]], np.where(bad, 0, count)
-        size = sizes[flat]
-        at = np.repeat((np.cumsum(sizes) - sizes)[flat], size) + _spread(size)
-        data, length = self.links.rows()[at].tobytes(), self.link.itemsize * _sums(size, count)
+        parts = np.array([len(part) for part in split], np.int64)
+        known = len(self.places)
+        flat = np.fromiter(map(self.places.__getitem__, chain.from_iterable(split)), np.int64, parts.sum())
+        if len(self.places) > known:
+            self.add([*islice(reversed(self.places), len(self.places) - known)][::-1])
+        text = np.repeat(np.arange(len(split)), parts)
+        size = self.sizes.rows()[flat]
+        bad = np.bincount(text[size == 0], minlength=len(split)) > 0
+        size[bad[text]] = 0
+        at = np.repeat(self.starts.rows()[flat], size) + _spread(size)
+        data, length = self.links.rows()[at].tobytes(), self.link.itemsize * _sums(size, parts)
         return {LINKS: pa.array([data[e - n:e] for e, n in zip(np.cumsum(length), length)], pa.binary())}
 
 
@@ -280,11 +281,15 @@ def spelled_groups(found: np.ndarray, size: np.ndarray) -> list[str]:
     token[a_at], token[b_at] = found["a"][a_last], found["b"][b_last]
     mark[a_at] = np.where(last[a_last], ord("|"), ord(","))
     mark[b_at] = np.where(last[b_last], ord(";"), ord(","))
-    power = 10 ** np.arange(len(str(token.max(initial=0))) - 1, -1, -1, dtype=np.uint32)
-    written = np.concatenate([token[:, None] // power % 10 + ord("0"), mark[:, None]], axis=1, dtype=np.uint8,
-                             casting="unsafe")
-    shown = np.ones(written.shape, bool)
-    shown[:, :-2] = token[:, None] >= power[:-1]
+    digits = len(str(token.max(initial=0)))
+    written, shown = np.empty((len(token), digits + 1), np.uint8), np.ones((len(token), digits + 1), bool)
+    written[:, digits] = mark
+    for digit in range(digits - 1, -1, -1):
+        if digit < digits - 1:
+            shown[:, digit] = token > 0
+        rest = token // 10
+        written[:, digit] = token - 10 * rest + ord("0")
+        token = rest
     data = written[shown].tobytes().decode()
     length = _sums(shown.sum(axis=1), _sums(a_last, size) + _sums(b_last, size))
     return [data[e - n:max(e - n, e - 1)] for e, n in zip(np.cumsum(length).tolist(), length.tolist())]
