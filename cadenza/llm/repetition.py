@@ -97,5 +97,8 @@ def measure_repetition(texts: pa.Array) -> dict[str, np.ndarray]:
 
 
 def judge_repetition(docs: DataFrame, text: str = "text", drop_text: bool = False) -> DataFrame:
-    """``docs`` with the rule's figures and whether each text is kept; other columns stay."""
+    """``docs`` with the rule's figures and whether each text is kept; other columns stay.
+
+    A null or empty text has no words and is not kept. Columns with the names of the figures are replaced.
+    """
     return with_batch_columns(docs, text, COLUMNS, measure_repetition, drop_input=drop_text)
