@@ -3,8 +3,8 @@
 The encoding of a prefix ends in one token, and what stands before that token is the encoding of a
 shorter prefix. So one pass from left to right finds the last token of every prefix and with it every
 count. A token may follow another if merging their bytes anew would not join anything across the
-border between them. The pass runs in numpy over all new words of a batch at once; words seen before
-come from a table.
+border between them. The pass runs in numpy over all new words of a batch at once; the few that are much
+longer than the rest are finished one by one. Words seen before come from a table.
 
 A text's counts are kept as steps: a signed byte for each character, the change in the token count as
 the text grows by it. Their sum is the text's count; running sums answer how many tokens a shortened
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -37,7 +38,9 @@ LEADING = re.compile(f"[{WHITE}]*")
 # Units kept in a worker's table before it is emptied, and bytes handled at once.
 TABLE_SIZE = 600_000
 BLOCK_BYTES = 1 << 20
-NEVER = np.int64(1) << 40
+# Beyond LONG bytes, so many words or fewer are quicker to finish one by one than in numpy.
+LONG, FEW = 300, 40
+NEVER = 1 << 40
 
 
 def byte_characters() -> dict[str, int]:
@@ -61,6 +64,9 @@ class PrefixCounter:
         self.left = np.array([*range(256), *(order[a] for a, _ in merges)])
         self.right = np.array([*range(256), *(order[b] for _, b in merges)])
         self.pairs = HashIndex(self._pair(self.left[256:], self.right[256:]))
+        self.halves = list(zip(self.left.tolist(), self.right.tolist()))
+        self.joined = {pair: 256 + i for i, pair in enumerate(self.halves[256:])}
+        self.follows: dict[tuple[int, int], bool] = {}
 
         model = Tokenizer.from_str(vocabulary).model
         usable = [i for i, t in enumerate(tokens) if order[t] == i and len(model.tokenize(t)) == 1]
@@ -99,6 +105,35 @@ class PrefixCounter:
             at, a, b, a_gone, b_gone = at[on], a[on], b[on], a_gone[on], b_gone[on]
         return fine
 
+    def _one_may_follow(self, first: int, second: int) -> bool:
+        """``may_follow`` for two single tokens."""
+        a, b, a_gone, b_gone = first, second, NEVER, NEVER
+        while True:
+            joined = self.joined.get((a, b), NEVER)
+            if joined < a_gone and joined <= b_gone:
+                return False
+            if a < 256 and b < 256:
+                return True
+            if a > b:
+                a_gone, a = a, self.halves[a][1]
+            else:
+                b_gone, b = b, self.halves[b][0]
+
+    def _finish(self, place: list[int], found: Iterator[tuple[int, int, int]],
+                last: np.ndarray, count: np.ndarray) -> None:
+        """Fill in ``last`` and ``count`` from the tokens (end, length, token) found, in order of place."""
+        lasts, counts = last.tolist(), count.tolist()
+        for at, (end, length, token) in zip(place, found):
+            if length == at:
+                lasts[end], counts[end] = token, 1
+            elif not counts[end]:
+                pair = (lasts[end - length], token)
+                if pair not in self.follows:
+                    self.follows[pair] = self._one_may_follow(*pair)
+                if self.follows[pair]:
+                    lasts[end], counts[end] = token, counts[end - length] + 1
+        last[:], count[:] = lasts, counts
+
     def _count_pieces(self, pieces: list[str]) -> None:
         """Add the steps of new pieces to the table."""
         raw = [p.encode("utf-8", "surrogatepass") for p in pieces]
@@ -123,7 +158,9 @@ class PrefixCounter:
         bounds = np.searchsorted(place[end], np.arange(1, size.max() + 2))
 
         last, count = np.zeros(len(data), np.int64), np.zeros(len(data), np.int64)
-        for i in range(1, int(size.max()) + 1):
+        # The place from which on only a few pieces are left.
+        most = max(min(size.max(), LONG), np.sort(size)[-FEW - 1] if len(size) > FEW else 0)
+        for i in range(1, most + 1):
             now = slice(bounds[i - 1], bounds[i])
             e, n, t = end[now], length[now], token[now]
             whole = n == i
@@ -133,6 +170,10 @@ class PrefixCounter:
             fits = self.may_follow(last[e - n], t)
             e, n, t = e[fits], n[fits], t[fits]
             last[e], count[e] = t, count[e - n] + 1
+        rest = slice(bounds[most], None)
+        if len(end[rest]):
+            self._finish(place[end[rest]].tolist(), zip(
+                end[rest].tolist(), length[rest].tolist(), token[rest].tolist()), last, count)
 
         # Bytes that end a character, and the change of the count from one to the next.
         full = np.ones(len(data), bool)
@@ -195,6 +236,8 @@ class PrefixCounter:
         if len(self.units) > TABLE_SIZE:
             self.units.clear()
             self.pieces.clear()
+        if len(self.follows) > TABLE_SIZE:
+            self.follows.clear()
         wanted = {u for parts in cut for p in parts if isinstance(p, list) for u in p}
         for parts in cut:  # the beginnings of a special string are ordinary text after the last word
             for before, part in zip([[]] + parts, parts):

@@ -54,6 +54,22 @@ def test_token_counts_hold_for_every_prefix():
             assert token_counts.tokens_of_prefix(steps, n) == count
 
 
+def test_token_counts_of_long_words():
+    from tokenizers import Tokenizer
+    path = tokenizer_path("byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        counter = token_counts.PrefixCounter(file.read())
+    draw = np.random.default_rng(4)
+    texts = ["".join(draw.choice(list(letters), size)) for letters, size in (
+        ("ACGT", 100_000), ("abcdefghijklmnopqrstuvwxyz", 100_000), ("日本語中文字符", 20_000), ("e", 30_000))]
+    texts += ["".join(draw.choice(list("theraing"), 60)) for _ in range(200)]
+    for text, steps in zip(texts, counter.steps(texts)):
+        for n in {1, 7, 50, len(text) // 3, len(text)}:
+            count = len(library.encode(text[:n], add_special_tokens=False).ids)
+            assert token_counts.tokens_of_prefix(steps, n) == count
+
+
 def test_word_encoder_equals_library():
     from tokenizers import Tokenizer
     path = tokenizer_path("word_bpe_49k.json")
