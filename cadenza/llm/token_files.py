@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 
 from cadenza.llm.token_counts import byte_characters
 
-SAMPLE_DOCUMENTS = 1000  # for the dictionary: those with the smallest hashes of their text
+SAMPLE_TEXTS = 1000  # for the dictionary: different texts, those with the smallest hashes
 DICTIONARY_BYTES = 64 << 10
 CHUNK_BYTES = 1 << 20
 TABLE_SIZE = 900_000  # words in a worker's table before it is emptied
@@ -127,8 +127,10 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
         samples = [s for b in batches for s in encoder(vocabulary.value).encode(list(b.text))]
         yield pd.DataFrame({"dictionary": [train_dictionary(samples)]})
 
-    sample = rows.orderBy("place", "doc_id").limit(SAMPLE_DOCUMENTS).coalesce(1)
-    trained = sample.mapInPandas(train, "dictionary binary").collect()
+    # Hashes are chosen first, so that only the texts of the sample travel.
+    places = rows.select("place").distinct().orderBy("place").limit(SAMPLE_TEXTS)
+    sample = rows.join(F.broadcast(places), "place").groupBy("place").agg(F.min("text").alias("text"))
+    trained = sample.coalesce(1).sortWithinPartitions("place").mapInPandas(train, "dictionary binary").collect()
     dictionary = bytes(trained[0].dictionary) if trained else b""
     shared = spark.sparkContext.broadcast(dictionary)
 
