@@ -35,6 +35,7 @@ SYMBOLS = CHUNKS * CHUNK
 CLUSTER_ERRORS = 2 * CHUNKS - 1
 BUCKET_ROWS = 2048
 CLUSTER_ROWS = 2048
+ROW_SHINGLES = 1000  # a set counts as one more row of a cluster for each so many shingles
 SMALL = 6
 
 LOWER = np.arange(256, dtype=np.uint8)
@@ -243,8 +244,10 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
 
     clusters = stored(signature_clusters(sets.select("node", "signature"))
                       .withColumnRenamed("component", "key"), "clusters")
-    members = stored(clusters.groupBy("key").agg(
-        F.count("*").alias("members"), F.min("node").alias("centre")), "members")
+    # A doc_id may have several sets, and all its texts are compared: each counts.
+    weight = F.greatest(F.count("*"), F.ceil(F.sum("n_shingles") / ROW_SHINGLES))
+    members = stored(clusters.join(sets.select("node", "n_shingles"), "node").groupBy("key").agg(
+        weight.alias("members"), F.min("node").alias("centre")), "members")
 
     def confirm(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         sets = shingle_sets(pa.array(group.text, pa.string()), shingle_words)
