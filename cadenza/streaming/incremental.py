@@ -29,16 +29,19 @@ SEEN_FILES_AGE = "36500d"
 
 
 def landed_events(spark: SparkSession, inbox: str,
-                  files_per_batch: int | None = None) -> DataFrame:
+                  files_per_batch: int | None = None, bytes_per_batch: int | None = None) -> DataFrame:
     """A stream of the log lines of files landing under ``inbox/log_data/YYYY/MM``, staged as
     the hourly load stages them: keys matched to columns in any case, values converted with
     casts that fail the batch on a value that does not fit. A damaged line fails the batch too, and
-    its file is read again by the next run; blank lines are skipped."""
+    its file is read again by the next run; blank lines are skipped. A batch can be bounded by files or by
+    bytes; by bytes, many small files take no more batches than few large ones."""
     configure(spark)
     reader = (spark.readStream.option("maxFileAge", SEEN_FILES_AGE)
               .option("latestFirst", "false"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", str(bytes_per_batch))
     lines = reader.text(f"{inbox.rstrip('/')}/log_data/*/*/*.json")
     fields = F.transform_keys(json_fields("value"), lambda k, v: F.lower(k))
     texts = lines.where(F.trim("value") != "").select(fields.alias("_f")).select(
@@ -57,13 +60,15 @@ def store_catalogue(records: DataFrame, table: str, buckets: int = 64) -> DataFr
 
 def start_incremental_load(spark: SparkSession, inbox: str, records: DataFrame, output: str,
                            checkpoint: str, files_per_batch: int | None = None,
-                           available_now: bool = True, keyed: bool = False) -> StreamingQuery:
+                           available_now: bool = True, keyed: bool = False,
+                           bytes_per_batch: int | None = None) -> StreamingQuery:
     """Start the load: append fact rows for newly landed files to ``output`` (a folder the
     stream owns). With ``available_now`` it processes what has landed and stops. ``records``
     is the raw catalogue, or with ``keyed`` a catalogue table stored by
     :func:`store_catalogue`."""
     catalogue = records if keyed else keyed_catalogue(records)
-    fact = build_songplays_from_staging(landed_events(spark, inbox, files_per_batch), catalogue)
+    fact = build_songplays_from_staging(landed_events(spark, inbox, files_per_batch, bytes_per_batch),
+                                        catalogue)
     writer = (fact.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -73,10 +78,10 @@ def start_incremental_load(spark: SparkSession, inbox: str, records: DataFrame,
 
 def run_incremental_load(spark: SparkSession, inbox: str, records: DataFrame, output: str,
                          checkpoint: str, files_per_batch: int | None = None,
-                         keyed: bool = False) -> None:
+                         keyed: bool = False, bytes_per_batch: int | None = None) -> None:
     """Process every file that has landed and not been read yet, then return."""
     query = start_incremental_load(spark, inbox, records, output, checkpoint, files_per_batch,
-                                   keyed=keyed)
+                                   keyed=keyed, bytes_per_batch=bytes_per_batch)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

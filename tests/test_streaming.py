@@ -50,6 +50,18 @@ def test_each_file_once_across_restarts(spark):
     assert sorted(r["song_id"] or "" for r in rows) == ["", "S1", "S1"]
 
 
+def test_batches_bounded_by_bytes_take_many_small_files(spark):
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    inbox, out, ckpt = (os.path.join(run, n) for n in ("inbox", "out", "ckpt"))
+    records = spark.createDataFrame([], "title string, artist_name string, duration double, "
+                                        "song_id string, artist_id string")
+    for i in range(20):
+        land(inbox, f"2025-12-01-events-000-{i:02}.json", [log_line(i, 0, 1764556278000)])
+    run_incremental_load(spark, inbox, records, out, ckpt, bytes_per_batch=1 << 20)
+    assert loaded_fact(spark, out).count() == 20
+    assert [n for n in os.listdir(os.path.join(ckpt, "commits")) if n.isdigit()] == ["0"]
+
+
 def test_damaged_line_fails_the_batch_until_it_is_repaired(spark):
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     inbox, out, ckpt = (os.path.join(run, n) for n in ("inbox", "out", "ckpt"))
