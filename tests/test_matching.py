@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from cadenza.operators.matching import (join_time_fanout, match_first, match_rounded,
                                         match_title_then_name, song_lookup)
@@ -57,6 +58,28 @@ def test_title_then_name_ignores_duration_and_ownership(spark):
     assert sorted((r["song_id"], r["artist_id"]) for r in out) == [("S1", "A9"), ("S2", "A9")]
 
 
+def test_title_then_name_shuffles_no_matches(spark):
+    # Made-up plays for the test: 3 plays, 2 songs of one title and 3 artist rows of one name, one without id.
+    plays = spark.createDataFrame([(i, "Hit", "Band", 1.0) for i in (1, 2, 2)], PLAYS)
+    songs = spark.createDataFrame([("S1", "Hit"), ("S2", "Hit")], "song_id string, title string")
+    artists = spark.createDataFrame([("A1", "Band"), ("A1", "Band"), (None, "Band")],
+                                    "artist_id string, name string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = match_title_then_name(plays, songs, artists)
+        rows = Counter(map(tuple, out.select("pid", "song_id", "artist_id").collect()))
+        plan = out._jdf.queryExecution().sparkPlan().toString()
+        last = out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert rows == {(p, s, a): (1 + (p == 2)) * (1 + (a == "A1"))
+                    for p in (1, 2) for s in ("S1", "S2") for a in ("A1", None)}
+    # The join that multiplies rows comes last, and nothing above it is shuffled.
+    assert "_title" in next(line for line in plan.splitlines() if "Join" in line)
+    assert "Exchange" not in last[:last.index("Join")]
+
+
 def test_time_fanout_repeats_by_shared_start_time(spark):
     t1, t2 = dt.datetime(2025, 12, 31, 23, 58), dt.datetime(2026, 1, 1, 0, 2)
     plays = spark.createDataFrame([(1, t1), (2, t1), (3, t2)], "pid int, start_time timestamp")
