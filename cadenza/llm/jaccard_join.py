@@ -9,6 +9,9 @@ many shingles is compared once.
 Counting how rare shingles are takes a shuffle of them all. Most documents are spared that: a linked set
 consists of shared shingles but for a few, and a fixed quarter of all shingles is enough to see that a set
 has too many of its own. This loses no link.
+
+Until full sets are compared, a shingle is known by 32 bits of its hash, which halves what is shuffled. Where
+two shingles have the same bits they only look shared, which can add candidates but take none away.
 """
 
 from __future__ import annotations
@@ -30,13 +33,14 @@ CLASSES = 16  # the shingles after a prefix shingle are counted by class, for th
 BUCKET_ROWS = 2048
 CLUSTER_ROWS = 2048
 ROW_SHINGLES = 1000  # a set counts as one more row of a group for each so many shingles
+SHIFT = 32  # lower bits of a shingle's hash left out until full sets are compared
 SMALL = 6
 OTHER = np.uint64(0xA0761D6478BD642F)
 
 
-def _lists(sets: list[np.ndarray]) -> pa.Array:
-    """One list of signed 64-bit values for each set."""
-    values = np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64)
+def _lists(sets: list[np.ndarray], bits: int = 64) -> pa.Array:
+    """One list of signed values for each set: whole hashes, or the lower ``bits`` of them."""
+    values = np.concatenate([*sets, np.zeros(0, np.uint64)]).astype(f"u{bits // 8}").view(f"i{bits // 8}")
     return pa.ListArray.from_arrays(np.cumsum([0] + [len(s) for s in sets], dtype=np.int32), values)
 
 
@@ -47,7 +51,8 @@ def _screened(texts: pa.Array, size: int) -> dict[str, object]:
             "set_a": np.array([mixed(s).sum(dtype=np.uint64) for s in sets], np.uint64).view(np.int64),
             "set_b": np.array([mixed(s ^ OTHER).sum(dtype=np.uint64) for s in sets],
                               np.uint64).view(np.int64),
-            "screen": _lists([s[:np.searchsorted(s, QUARTER)] for s in sets])}
+            # All of these are below the quarter, so their upper two bits tell nothing.
+            "screen": _lists([s[:np.searchsorted(s, QUARTER)] >> np.uint64(30) for s in sets], 32)}
 
 
 def _missing(n: str, percent: int) -> F.Column:
@@ -82,7 +87,7 @@ def prefix_rows(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.
             shingles = ranked.values.field("shingle").to_numpy(zero_copy_only=False)
             classes = np.arange(CLASSES) == (shingles[:, None] & (CLASSES - 1))
             rest = classes.sum(axis=0) - np.cumsum(classes[:length], axis=0)
-            keys = shingles[:length]
+            keys = shingles[:length].astype(np.int64)
             made.append((keys, np.full(len(keys), node), np.full(len(keys), n), rest.astype("<i4")))
         if made:
             key, node, n, rest = map(np.concatenate, zip(*made))
@@ -127,7 +132,8 @@ def candidate_links(rows: pd.DataFrame, percent: int) -> np.ndarray:
 
 def candidate_clusters(full: DataFrame, percent: int) -> DataFrame:
     """(node, component) for sets (node, set_a, n, shingles) that prefixes and filters connect."""
-    items = full.select("node", "set_a", "n", F.explode("shingles").alias("shingle"))
+    items = full.select("node", "set_a", "n", F.explode("shingles").alias("shingle")).withColumn(
+        "shingle", F.shiftright("shingle", SHIFT).cast("int"))
     counts = stored(items.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1"), "counts")
     ranked = items.join(small_or_shuffled(counts), "shingle").groupBy("node", "set_a", "n").agg(
         F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("ranked"))
@@ -161,7 +167,7 @@ def join_similar(docs: DataFrame, shingle_words: int = 5, percent: int = 80) ->
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     same = ["n_shingles", "set_a", "set_b"]
     # Worked out twice, since the screening shingles take far more room than the rest.
-    screened = with_batch_columns(docs, "text", "n_shingles long, set_a long, set_b long, screen array<long>",
+    screened = with_batch_columns(docs, "text", "n_shingles long, set_a long, set_b long, screen array<int>",
                                   lambda texts: _screened(texts, shingle_words), True)
     made = stored(screened.select("doc_id", *same), "sets")
     sets = stored(screened.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(

@@ -14,6 +14,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -170,3 +171,13 @@ def test_join_equals_brute_force(spark, monkeypatch, limit, size):
     assert len(set(least.values())) < len(least) - 20
     assert all(r.component_id is None for r in found if r.doc_id is None)
     assert jaccard_join.join_similar(docs.limit(0)).collect() == []
+
+
+def test_similarity_join_shuffles_short_hashes_and_keeps_links_where_they_collide(spark, monkeypatch):
+    texts = pa.array([" ".join(f"word{i}" for i in range(90))])
+    assert jaccard_join._screened(texts, 3)["screen"].type.value_type == pa.int32()
+    monkeypatch.setattr(jaccard_join, "SHIFT", 59)  # 32 values for all shingles
+    # Made-up texts for the test: five groups of three near copies.
+    docs = [(10 * g + c, " ".join([f"g{g}w{i}" for i in range(90)] + [f"end{c}"])) for g in range(5) for c in range(3)]
+    found = jaccard_join.join_similar(spark.createDataFrame(docs, "doc_id long, text string"), 3, 85)
+    assert {(r.doc_id, r.component_id) for r in found.collect()} == {(d, d // 10 * 10) for d, _ in docs}
