@@ -9,10 +9,12 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from cadenza.plans.jobs import new_namespace, read_extract_csv
 from cadenza.sinks import files as fsink
 from cadenza.sinks.keyed import lookup_keyed, read_keyed, write_keyed
+from cadenza.sinks.small_folders import read_small_folders
 from cadenza.sinks.tables import load_append, load_replace, reset_tables
 from cadenza.sources import files as fsrc
 from cadenza.specs import STAGING_EVENTS, TableSpec
@@ -241,3 +243,37 @@ def test_position_append_refuses_wrong_width(spark):
     reset_tables(spark, namespace, {"t": TableSpec("t", "a int, b string")})
     with pytest.raises(ValueError):
         load_append(spark, spark.createDataFrame([(1,)], "a int"), f"{namespace}.t")
+
+
+def test_small_folders_keep_special_values_and_are_replaced_whole(spark):
+    path = scratch() + "/songs"
+    # Made-up names with characters that folder names encode, besides NULL and empty text.
+    names = ["AC/DC", "50% + tax", "a=b", "Zoë", " x ", "%2F", "q?#[1]", "'s", "back\\slash", None, ""]
+    schema = "id int, at timestamp, cost decimal(9,2), year int, name string"
+    at = dt.datetime(2025, 12, 31, 23, 59, 1, 500)
+    rows = [(i, at, Decimal("1.25"), year, name) for year in (1999, None) for i, name in enumerate(names * 2)]
+    df = spark.createDataFrame(rows, schema)
+    for part in (df.where("id = 0").withColumn("year", F.lit(5)), df):
+        fsink.write_partitioned(part, path, ["year", "name"], spread="hash")
+    assert sorted(f for f in os.listdir(path) if "=" in f) == ["year=1999", "year=__HIVE_DEFAULT_PARTITION__"]
+    assert os.listdir(os.path.dirname(path)) == ["songs"]
+    expected = sorted((tuple(r[:4]) + (r[4] or None,) for r in rows), key=str)
+    by_folder = read_small_folders(spark, path, df.schema, ["year", "name"])
+    assert by_folder.schema.simpleString() == df.schema.simpleString()
+    assert sorted(map(tuple, by_folder.collect()), key=str) == expected
+    assert sorted(map(tuple, fsrc.read_parquet(spark, path, schema=df.schema).collect()), key=str) == expected
+    # A write that fails leaves what was there.
+    with pytest.raises(Exception):
+        fsink.write_partitioned(df.withColumn("id", F.raise_error(F.lit("bad row")).cast("int")), path,
+                                ["year", "name"], spread="hash")
+    assert by_folder.count() == len(rows) and os.listdir(os.path.dirname(path)) == ["songs"]
+
+
+def test_small_folders_are_written_without_a_process_for_each_file(spark):
+    path = scratch() + "/songs"
+    df = spark.range(3000).selectExpr("id", "id % 1500 AS artist")
+    fsink.write_partitioned(df, path, ["artist"], spread="hash")
+    files = [f for _, _, found in os.walk(path) for f in found if f.endswith(".parquet")]
+    # Hadoop's local file system, which starts such processes, leaves a checksum beside each file.
+    checksums = [f for _, _, found in os.walk(path) for f in found if f.endswith(".parquet.crc")]
+    assert len(files) == 1500 and not checksums
