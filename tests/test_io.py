@@ -277,3 +277,16 @@ def test_small_folders_are_written_without_a_process_for_each_file(spark):
     # Hadoop's local file system, which starts such processes, leaves a checksum beside each file.
     checksums = [f for _, _, found in os.walk(path) for f in found if f.endswith(".parquet.crc")]
     assert len(files) == 1500 and not checksums
+
+
+def test_rows_written_in_place_are_complete_and_take_little_room(spark):
+    path = scratch() + "/fact"
+    df = spark.range(0, 600_000, numPartitions=3).selectExpr("id", "'free' AS level", "id % 40 AS month")
+    for _ in range(2):
+        fsink.write_partitioned(df, path, ["month"], spread="in_place")
+    back = fsrc.read_parquet(spark, path)
+    assert back.count() == 600_000 and back.exceptAll(df.select(back.columns)).isEmpty()
+    files = [os.path.join(at, f) for at, _, found in os.walk(path) for f in found if f.endswith(".parquet")]
+    assert len(files) == 3 * 40  # one of each task and folder, more than a task keeps open
+    assert sum(map(os.path.getsize, files)) < 2_400_000  # half of what the keys take as plain numbers
+    assert spark.conf.get(fsink.OPEN_FILES) == "0"
