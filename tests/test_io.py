@@ -290,3 +290,19 @@ def test_rows_written_in_place_are_complete_and_take_little_room(spark):
     assert len(files) == 3 * 40  # one of each task and folder, more than a task keeps open
     assert sum(map(os.path.getsize, files)) < 2_400_000  # half of what the keys take as plain numbers
     assert spark.conf.get(fsink.OPEN_FILES) == "0"
+
+
+def test_many_small_files_are_read_by_the_tasks_as_by_sparks_reader(spark, monkeypatch):
+    root = scratch()
+    # Made-up songs in files with odd names, line ends and sizes; the last three are no input.
+    song = json.dumps({"num_songs": 1, "artist_name": "Zoë", "title": "T", "duration": 1.5, "year": 0})
+    for name, lines in {"song_data/A/B/a b+c%20é.json": [song, "", song], "song_data/A/#1.json": ["﻿" + song],
+                        "top.json": [song], "song_data/B/large.json": [song] * 1000, "song_data/empty.json": [],
+                        "song_data/_x/no.json": [song], "song_data/.no.json": [song], "song_data/no.txt": [song]}.items():
+        write_lines(f"{root}/{name}", lines, end="\r\n")
+    expected = sorted(map(tuple, fsrc.read_song_files(spark, root).collect()), key=str)
+    assert len(expected) == 1004
+    monkeypatch.setattr("cadenza.sources.small_files.MANY_FILES", 1)
+    found, larger = fsrc.small_files(spark, root, "*.json", fsrc.WHOLE_FILE_BYTES)
+    assert found.count() == 4 and larger == 1 and not found.inputFiles()
+    assert sorted(map(tuple, fsrc.read_song_files(spark, root).collect()), key=str) == expected
