@@ -77,6 +77,17 @@ def test_stage_json_auto_matches_keys_in_any_case_and_fails_on_bad_values(spark)
         fsrc.stage_json_auto(spark, bad, STAGING_EVENTS, recursive=True).collect()
 
 
+def test_staging_takes_the_usual_spelling_of_a_key_first(spark):
+    root = scratch()
+    # Made-up log lines for the test: one key in two spellings, one missing, one only in another spelling.
+    write_lines(f"{root}/x.json", [
+        json.dumps({"song": "usual", "SONG": "other", "Extra": 1, "extra": 2, "ts": 1}),
+        json.dumps({"song": None, "Song": "respelled", "userId": "5", "ts": 2}),
+        json.dumps({"userid": "6", "ts": 3})])
+    rows = fsrc.stage_json_auto(spark, root, STAGING_EVENTS, recursive=True).orderBy("ts").collect()
+    assert [(r["song"], r["userid"]) for r in rows] == [("usual", None), ("respelled", 5), (None, 6)]
+
+
 def test_replace_load_leaves_table_untouched_on_bad_batch(spark):
     namespace = new_namespace(spark, "t")
     spec = TableSpec("users", "user_id int, level string")
