@@ -272,6 +272,7 @@ def test_small_folders_keep_special_values_and_are_replaced_whole(spark):
     by_folder = read_small_folders(spark, path, df.schema, ["year", "name"])
     assert by_folder.schema.simpleString() == df.schema.simpleString()
     assert sorted(map(tuple, by_folder.collect()), key=str) == expected
+    assert not by_folder.inputFiles()  # the tasks find the files, the driver lists none
     assert sorted(map(tuple, fsrc.read_parquet(spark, path, schema=df.schema).collect()), key=str) == expected
     # A write that fails leaves what was there.
     with pytest.raises(Exception):
